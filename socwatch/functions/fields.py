@@ -17,7 +17,7 @@ whole-stage code generation; no Python touches a line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_FIELDS = 25
@@ -62,23 +62,68 @@ def time_token(f20: Column) -> Column:
     return F.when(pos > 0, F.substring(f20, pos + 1, 1 << 30))
 
 
+def _time_of_day(tok: Column) -> tuple[Column, Column, Column]:
+    return (
+        F.substring_index(tok, ":", 1).cast("int"),
+        F.substring_index(F.substring_index(tok, ":", 2), ":", -1).cast("int"),
+        F.substring_index(tok, ":", -1).cast("decimal(16,6)"),
+    )
+
+
 def event_time(fields: Column) -> Column:
-    """Timestamp (no zone) from fields 22-24 and the time of field 20, or null."""
-    year = as_int(field(fields, 22))
-    month = as_int(field(fields, 23))
-    day = as_int(field(fields, 24))
-    tok = time_token(field(fields, 20))
+    """Timestamp (no zone) from fields 22-24 and the time of field 20, or null.
+
+    Single-expression form; :func:`typed_fields` computes the same value in
+    stages for whole-table parsing."""
+    return make_event_time(as_int(field(fields, 22)), as_int(field(fields, 23)), as_int(field(fields, 24)),
+                           time_token(field(fields, 20)))
+
+
+def make_event_time(year: Column, month: Column, day: Column, tok: Column) -> Column:
     ok = F.regexp_like(tok, F.lit(TIME_PATTERN))
-    parts = F.split(tok, ":")
-    hour = F.get(parts, 0).cast("int")
-    minute = F.get(parts, 1).cast("int")
-    second = F.get(parts, 2).cast("decimal(16,6)")
+    hour, minute, second = _time_of_day(tok)
     return F.when(
         ok & year.isNotNull() & month.isNotNull() & day.isNotNull(),
         F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
     )
 
 
+def typed_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """Adds the typed positional fields and ``reject_reason`` to ``df``.
+
+    Columns added: _n (field count), device_id, ts, current, soc, max_temp,
+    min_temp, reject_reason.  The work is split into successive projections
+    so that each field is parsed once and every generated method stays small
+    enough for the JIT compiler.
+    """
+    f = F.col("_f")
+    staged = df.withColumn("_f", split_fields(F.col(line_col)))
+    staged = staged.select(
+        "*",
+        F.size(f).alias("_n"),
+        field(f, 0).alias("device_id"),
+        as_int(field(f, 22)).alias("_y"),
+        as_int(field(f, 23)).alias("_m"),
+        as_int(field(f, 24)).alias("_d"),
+        time_token(field(f, 20)).alias("_tok"),
+        as_decimal(field(f, 2)).alias("current"),
+        as_decimal(field(f, 3)).alias("soc"),
+        as_int(field(f, 12)).alias("max_temp"),
+        as_int(field(f, 15)).alias("min_temp"),
+    ).drop("_f")
+    staged = staged.withColumn("ts", make_event_time(F.col("_y"), F.col("_m"), F.col("_d"), F.col("_tok")))
+    numbers_ok = (
+        F.col("current").isNotNull() & F.col("soc").isNotNull() & F.col("max_temp").isNotNull() & F.col("min_temp").isNotNull()
+    )
+    reason = (
+        F.when(F.col("_n") < MIN_FIELDS, F.lit(REJECT_TOO_FEW_FIELDS))
+        .when(F.col("device_id") == "", F.lit(REJECT_MISSING_DEVICE))
+        .when(F.col("ts").isNull(), F.lit(REJECT_BAD_TIME))
+        .when(~numbers_ok, F.lit(REJECT_BAD_NUMBER))
+    )
+    return staged.withColumn("reject_reason", reason).drop("_y", "_m", "_d", "_tok")
+
+
 def reject_reason(fields: Column) -> Column:
     """First reason a line cannot be used, or null for a usable sample."""
     numbers_ok = (

@@ -168,7 +168,8 @@ def sessions(
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
     """Charge and discharge sessions, one row per session, with columns
-    :data:`SESSION_COLUMNS`.  ``gap_minutes=None`` is the batch rule (k=4 by
+    :data:`SESSION_COLUMNS` plus ``resume_ts`` (first sample after a parking
+    gap, null unless closed by a gap).  ``gap_minutes=None`` is the batch rule (k=4 by
     default); ``k=5, gap_minutes=30`` is the streaming rule."""
     d = debounce(samples, k, gap_minutes, rows_per_chunk)
 
@@ -227,6 +228,7 @@ def sessions(
         F.col("first.soc").alias("start_soc"),
         end.getField("soc").alias("end_soc"),
         F.when(F.col("closed_by") == "gap", F.col("next.soc")).alias("resume_soc"),
+        F.when(F.col("closed_by") == "gap", F.col("next.ts")).alias("resume_ts"),
         F.when(flip, F.greatest("hi", "next.max_temp")).otherwise(F.col("hi")).alias("max_temp"),
         F.when(flip, F.least("lo", "next.min_temp")).otherwise(F.col("lo")).alias("min_temp"),
         "closed_by",

@@ -17,39 +17,37 @@ SAMPLE_COLUMNS = ["line_id", "device_id", "ts", "current", "soc", "max_temp", "m
 
 
 def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds ``_f``, the split fields of each line (split once, reused)."""
+    """Adds ``_f``, the split fields of each line."""
     return lines.withColumn("_f", fx.split_fields(F.col(line_col)))
 
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    return fx.typed_fields(lines)
+
+
+def _keep_where(p: DataFrame, cond, cols: list[str]) -> DataFrame:
+    """Rows of ``p`` where ``cond`` holds, projected to ``cols``.
+
+    Emitted through a generator rather than a Filter: the optimizer would
+    push a Filter below the parsing projection and re-evaluate the line split
+    once per predicate, while a generator reads the parsed columns computed
+    once (with common-subexpression elimination) in the projection."""
+    row = F.struct(*[F.col(c) for c in cols])
+    return p.select(F.inline(F.when(cond, F.array(row))))
+
+
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``reject_reason``: the first reason it cannot be used,
     or null for a usable sample.  Order of checks: too_few_fields,
     missing_device, bad_time, bad_number."""
-    return with_fields(lines).withColumn("reject_reason", fx.reject_reason(F.col("_f"))).drop("_f")
+    return _parsed(lines).select(*lines.columns, "reject_reason")
 
 
 def event_times(lines: DataFrame) -> DataFrame:
     """(line_id, ts, event_date) for every line with at least 25 fields; ts is
     null when the date or the time of day is not valid."""
-    f = with_fields(lines)
-    return (
-        f.filter(F.size("_f") >= fx.MIN_FIELDS)
-        .withColumn("ts", fx.event_time(F.col("_f")))
-        .select("line_id", "ts", F.to_date("ts").alias("event_date"))
-    )
-
-
-def _typed(f: DataFrame, keep: list[str]) -> DataFrame:
-    c = F.col("_f")
-    return f.select(
-        *keep,
-        fx.field(c, 0).alias("device_id"),
-        fx.event_time(c).alias("ts"),
-        fx.as_decimal(fx.field(c, 2)).alias("current"),
-        fx.as_decimal(fx.field(c, 3)).alias("soc"),
-        fx.as_int(fx.field(c, 12)).alias("max_temp"),
-        fx.as_int(fx.field(c, 15)).alias("min_temp"),
-    )
+    p = _parsed(lines).withColumn("event_date", F.to_date("ts"))
+    return _keep_where(p, F.col("_n") >= fx.MIN_FIELDS, ["line_id", "ts", "event_date"])
 
 
 def parse_lines(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -60,8 +58,8 @@ def parse_lines(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
     Repeated lines keep their own line_id.
     """
     keep = ["line_id"] + list(extra or [])
-    f = with_fields(lines).filter(fx.reject_reason(F.col("_f")).isNull())
-    return _typed(f, keep)
+    p = _parsed(lines)
+    return _keep_where(p, F.col("reject_reason").isNull(), [*keep, *SAMPLE_COLUMNS[1:]])
 
 
 def split_usable(lines: DataFrame, extra: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
@@ -71,9 +69,9 @@ def split_usable(lines: DataFrame, extra: list[str] | None = None) -> tuple[Data
     Both outputs derive from the same validated projection; each line lands in
     exactly one.
     """
-    v = with_fields(lines).withColumn("reject_reason", fx.reject_reason(F.col("_f")))
-    samples = _typed(v.filter(F.col("reject_reason").isNull()), ["line_id"] + list(extra or []))
-    quarantine = v.filter(F.col("reject_reason").isNotNull()).select(
-        "line_id", "file_path", "line_no", "line", "reject_reason"
+    p = _parsed(lines)
+    samples = _keep_where(p, F.col("reject_reason").isNull(), ["line_id", *(extra or []), *SAMPLE_COLUMNS[1:]])
+    quarantine = _keep_where(
+        p, F.col("reject_reason").isNotNull(), ["line_id", "file_path", "line_no", "line", "reject_reason"]
     )
     return samples, quarantine
