@@ -251,6 +251,23 @@ def mode_transitions(samples: DataFrame, k: int = BATCH_K, rows_per_chunk: int =
     )
 
 
+def reconcile(a: DataFrame, b: DataFrame, key: tuple[str, ...] = ("device_id", "start_line_id")) -> DataFrame:
+    """Rows keyed in only one of two session tables, or in both with any
+    other column different (nulls equal): (key..., side) with side
+    ``stream_only`` (only in ``a``), ``batch_only`` or ``different``."""
+    key = list(key)
+    cols = [c for c in a.columns if c not in key]
+    left = a.select(*key, F.struct(*cols).alias("_a"))
+    right = b.select(*key, F.struct(*cols).alias("_b"))
+    j = left.join(right, key, "full_outer")
+    side = (
+        F.when(F.col("_b").isNull(), F.lit("stream_only"))
+        .when(F.col("_a").isNull(), F.lit("batch_only"))
+        .when(~F.col("_a").eqNullSafe(F.col("_b")), F.lit("different"))
+    )
+    return j.select(*key, side.alias("side")).filter(F.col("side").isNotNull())
+
+
 def with_metrics(sessions_df: DataFrame) -> DataFrame:
     """Adds duration_min (whole minutes, truncated), soc_delta (end - start)
     and row_key (``<device> yyyy/MM/dd H:mm:ss`` of the start)."""
@@ -265,5 +282,5 @@ def with_metrics(sessions_df: DataFrame) -> DataFrame:
 
 __all__ = [
     "BATCH_K", "STREAM_K", "GAP_MINUTES", "SESSION_COLUMNS", "CHUNK",
-    "sign_of", "mode_name", "polarity_runs", "debounce", "sessions", "mode_transitions", "with_metrics",
+    "sign_of", "mode_name", "polarity_runs", "debounce", "sessions", "mode_transitions", "reconcile", "with_metrics",
 ]

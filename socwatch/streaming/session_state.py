@@ -1,0 +1,179 @@
+"""Per-device session state carried across micro-batches.
+
+The state function for ``groupBy("device_id").applyInPandasWithState``.  It
+applies the same rules as :mod:`socwatch.operators.sessions` one sample at a
+time, so any cut of the input into micro-batches gives the single-pass
+result.  State is a fixed set of scalars per device (never buffered rows):
+the debouncer counter and mode, the current run's anchor, the open
+session's start, three temperature accumulators and the last +1 sample.
+
+Samples arrive as files.  Files are taken in arrival order (received_at,
+file_path); a sample earlier than the greatest ts of the device's earlier
+files is *late*: it is dropped and counted.  The accepted samples of a file
+are taken in (ts, line_id) order, which is then the global order.
+
+Times are kept as integer microseconds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+STATE_FIELDS = [
+    ("max_ts", "long"), ("late_rows", "long"), ("accepted", "long"),
+    ("counter", "int"), ("mode", "int"), ("last_sign", "int"),
+    ("a_line", "long"), ("a_ts", "long"), ("a_soc", "double"), ("a_hi", "int"), ("a_lo", "int"),
+    ("open", "boolean"), ("o_type", "int"), ("o_line", "long"), ("o_ts", "long"), ("o_soc", "double"),
+    ("sess_hi", "int"), ("sess_lo", "int"), ("run_hi", "int"), ("run_lo", "int"), ("pos_hi", "int"), ("pos_lo", "int"),
+    ("p_line", "long"), ("p_ts", "long"), ("p_soc", "double"),
+    ("last_ts", "long"), ("last_soc", "double"),
+]
+STATE_SCHEMA = ", ".join(f"{n} {t}" for n, t in STATE_FIELDS)
+
+OUTPUT_SCHEMA = (
+    "device_id string, type string, start_line_id bigint, start_ts timestamp_ntz, end_line_id bigint, "
+    "end_ts timestamp_ntz, start_soc double, end_soc double, resume_soc double, max_temp int, min_temp int, "
+    "closed_by string"
+)
+OUTPUT_COLUMNS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
+
+INPUT_COLUMNS = ["device_id", "line_id", "ts_us", "current", "soc", "max_temp", "min_temp", "received_us", "file_path"]
+
+
+def _hi(a, b):
+    if a is None:
+        return b
+    if b is None:
+        return a
+    return a if a >= b else b
+
+
+def _lo(a, b):
+    if a is None:
+        return b
+    if b is None:
+        return a
+    return a if a <= b else b
+
+
+class DeviceState:
+    """Mutable view of one device's state row."""
+
+    def __init__(self, values: tuple | None):
+        names = [n for n, _ in STATE_FIELDS]
+        if values is None:
+            for n in names:
+                setattr(self, n, None)
+            self.late_rows = 0
+            self.accepted = 0
+            self.counter = 0
+            self.open = False
+        else:
+            for n, v in zip(names, values):
+                setattr(self, n, None if (isinstance(v, float) and np.isnan(v)) else v)
+
+    def as_tuple(self) -> tuple:
+        out = []
+        for n, t in STATE_FIELDS:
+            v = getattr(self, n)
+            if v is not None:
+                v = bool(v) if t == "boolean" else (float(v) if t == "double" else int(v))
+            out.append(v)
+        return tuple(out)
+
+
+def _emit(device: str, s: DeviceState, end, closed_by: str, hi, lo, resume_soc=None) -> dict:
+    return {
+        "device_id": device,
+        "type": "charge" if s.o_type < 0 else "discharge",
+        "start_line_id": s.o_line, "start_ts": s.o_ts,
+        "end_line_id": end[0], "end_ts": end[1],
+        "start_soc": s.o_soc, "end_soc": end[2], "resume_soc": resume_soc,
+        "max_temp": hi, "min_temp": lo, "closed_by": closed_by,
+    }
+
+
+def step(device: str, s: DeviceState, row, k: int, gap_us: int | None, out: list) -> None:
+    """Apply one accepted sample ``row`` (line_id, ts_us, current, soc, hi, lo)."""
+    line_id, ts, current, soc, hx, lx = row
+    sign = -1 if current < 0 else 1
+    if s.last_sign is None or sign != s.last_sign:
+        # A new run: the finished run's rows join the open session's earlier rows.
+        if s.open:
+            s.sess_hi, s.sess_lo = _hi(s.sess_hi, s.run_hi), _lo(s.sess_lo, s.run_lo)
+        s.run_hi = s.run_lo = None
+        s.a_line, s.a_ts, s.a_soc, s.a_hi, s.a_lo = line_id, ts, soc, hx, lx
+    confirms = s.counter == sign * k
+    if not confirms:
+        s.counter += sign
+    transition = confirms and s.mode != sign
+    if confirms:
+        s.mode = sign
+    if transition:
+        if s.open:
+            out.append(_emit(device, s, (s.a_line, s.a_ts, s.a_soc), "flip", _hi(s.sess_hi, s.a_hi), _lo(s.sess_lo, s.a_lo)))
+        s.open, s.o_type, s.o_line, s.o_ts, s.o_soc = True, sign, s.a_line, s.a_ts, s.a_soc
+        s.sess_hi = s.sess_lo = None
+        # The run so far (anchor up to the previous row) now belongs to the new session.
+        if sign > 0:
+            s.pos_hi, s.pos_lo = s.run_hi, s.run_lo
+        else:
+            s.pos_hi = s.pos_lo = None
+    if (
+        gap_us is not None and sign > 0 and s.mode == 1 and s.p_ts is not None
+        and ts - s.p_ts >= gap_us and s.open
+    ):
+        out.append(_emit(device, s, (s.p_line, s.p_ts, s.p_soc), "gap", s.pos_hi, s.pos_lo, resume_soc=soc))
+        s.open, s.o_type, s.o_line, s.o_ts, s.o_soc = True, 1, line_id, ts, soc
+        s.sess_hi = s.sess_lo = s.run_hi = s.run_lo = s.pos_hi = s.pos_lo = None
+    s.run_hi, s.run_lo = _hi(s.run_hi, hx), _lo(s.run_lo, lx)
+    if sign > 0:
+        s.pos_hi, s.pos_lo = _hi(s.sess_hi, s.run_hi), _lo(s.sess_lo, s.run_lo)
+        s.p_line, s.p_ts, s.p_soc = line_id, ts, soc
+    s.last_sign = sign
+    s.last_ts, s.last_soc = ts, soc
+    s.accepted += 1
+
+
+def process_device(device: str, s: DeviceState, pdf: pd.DataFrame, k: int, gap_us: int | None) -> list[dict]:
+    """Apply one micro-batch of a device's samples (all files, any order)."""
+    out: list[dict] = []
+    pdf = pdf.sort_values(["received_us", "file_path", "ts_us", "line_id"], kind="mergesort")
+    for _, f in pdf.groupby(["received_us", "file_path"], sort=True):
+        threshold = s.max_ts
+        fmax = int(f["ts_us"].max())
+        if threshold is not None:
+            late = f["ts_us"].to_numpy() < threshold
+            s.late_rows += int(late.sum())
+            f = f[~late]
+        s.max_ts = fmax if threshold is None else max(threshold, fmax)
+        f = f.sort_values(["ts_us", "line_id"], kind="mergesort")
+        cols = zip(
+            f["line_id"].tolist(), f["ts_us"].tolist(), f["current"].tolist(), f["soc"].tolist(),
+            f["max_temp"].tolist(), f["min_temp"].tolist(),
+        )
+        for row in cols:
+            step(device, s, row, k, gap_us, out)
+    return out
+
+
+def make_state_function(k: int, gap_minutes: int | None):
+    """The function given to ``applyInPandasWithState``."""
+    gap_us = None if gap_minutes is None else gap_minutes * 60 * 1_000_000
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        device = key[0]
+        s = DeviceState(state.get if state.exists else None)
+        batch = pd.concat(list(pdfs), ignore_index=True)
+        out = process_device(device, s, batch, k, gap_us)
+        state.update(s.as_tuple())
+        if out:
+            df = pd.DataFrame(out, columns=OUTPUT_COLUMNS)
+            for c in ("start_ts", "end_ts"):
+                df[c] = pd.to_datetime(df[c].astype("int64"), unit="us")
+            yield df
+
+    return fn
