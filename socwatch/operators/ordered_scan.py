@@ -53,6 +53,8 @@ def assign_chunks(
     when AQE measures them under the threshold, otherwise a sort-merge join
     whose skewed side AQE splits.
     """
+    # The rows are read twice (statistics, then the join), so read them once.
+    df = materialize(df)
     sec = epoch_seconds(F.col(ts_col))
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
