@@ -180,7 +180,7 @@ def run_batch_analysis(raw: DataFrame, out_dir: str, start=reports.ANALYSIS_STAR
     sessions (k = 4) with duration, SOC change and row key.  Reruns write
     the same values again (the cell store only gains identical versions).
     """
-    good, bad = split_usable(raw)
+    good, bad = split_usable(raw, reuse=True)
     bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     in_range = reports.date_range_filter(good, start, end)
     reports.completeness(good, start, end).write.mode("overwrite").parquet(os.path.join(out_dir, "completeness"))

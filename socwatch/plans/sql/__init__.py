@@ -1,9 +1,11 @@
 """DuckDB statements that state what some jobs return, used to test them.
 
 Each ``<job>.sql`` runs over the input tables registered as views under
-their own names.  ``{parsed_samples}`` and ``{note_lines}`` expand to the
-shared common-table expressions in ``_parsed_samples.sql`` and
-``_note_lines.sql``.
+their own names.  ``{parsed_samples}``, ``{note_lines}`` and ``{session_walk_k4}`` /
+``{session_walk_k5_gap30}`` expand to the shared common-table expressions in
+``_parsed_samples.sql``, ``_note_lines.sql`` and ``_session_walk.sql`` (the
+session rules stepped row by row in a recursive walk, with k = 4 and no gap
+rule, or k = 5 and 30-minute parking gaps).
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ def statement(job: str) -> str:
         sql = sql.replace("{parsed_samples}", _fragment("_parsed_samples.sql"))
     if "{note_lines}" in sql:
         sql = sql.replace("{note_lines}", _fragment("_note_lines.sql"))
+    for tag, k, gap in (("{session_walk_k4}", 4, "NULL"), ("{session_walk_k5_gap30}", 5, "1800")):
+        if tag in sql:
+            walk = _fragment("_session_walk.sql").replace("{k}", str(k)).replace("{gap_seconds}", gap)
+            sql = sql.replace(tag, walk)
     return sql
 
 

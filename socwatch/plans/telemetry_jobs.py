@@ -32,7 +32,7 @@ def ingest(raw: DataFrame, samples_path: str, quarantine_path: str) -> tuple[Dat
     with their reason in a quarantine table.  Both are overwritten, so a rerun
     over the same input leaves them unchanged."""
     spark = raw.sparkSession
-    good, bad = split_usable(raw)
+    good, bad = split_usable(raw, reuse=True)
     good = good.withColumn("event_date", F.to_date("ts"))
     (
         good.repartition("event_date")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socwatch.functions import fields as fx
+from socwatch.runtime import materialize
 
 SAMPLE_COLUMNS = ["line_id", "device_id", "ts", "current", "soc", "max_temp", "min_temp"]
 
@@ -62,14 +63,19 @@ def parse_lines(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return _keep_where(p, F.col("reject_reason").isNull(), [*keep, *SAMPLE_COLUMNS[1:]])
 
 
-def split_usable(lines: DataFrame, extra: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def split_usable(
+    lines: DataFrame, extra: list[str] | None = None, reuse: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """(samples, quarantine) from one validation pass.
 
     The quarantine holds line_id, file_path, line_no, line and reject_reason.
     Both outputs derive from the same validated projection; each line lands in
-    exactly one.
+    exactly one.  With ``reuse`` the projection is materialized once, for
+    jobs that write both outputs and derive further results.
     """
     p = _parsed(lines)
+    if reuse:
+        p = materialize(p)
     samples = _keep_where(p, F.col("reject_reason").isNull(), ["line_id", *(extra or []), *SAMPLE_COLUMNS[1:]])
     quarantine = _keep_where(
         p, F.col("reject_reason").isNotNull(), ["line_id", "file_path", "line_no", "line", "reject_reason"]
