@@ -102,34 +102,39 @@ def ordered_scan(
     (or reverse order when ``descending``), across chunks.
 
     ``df`` must carry ``_chunk`` (see :func:`assign_chunks`) assigned
-    consistently with ``order``.  The input is materialized once because the
-    local window and the per-chunk summary both read it.
+    consistently with ``order``.  One sort per pass: the window inside each
+    chunk also marks the chunk's last row, whose running values are the
+    chunk's summary, so no separate aggregation reads the rows again.  The
+    windowed rows are materialized once because the summary and the final
+    join both read them.
     """
-    src = materialize(df)
     part = [*keys, CHUNK]
     sort_cols = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     w_all = Window.partitionBy(*part).orderBy(*sort_cols)
     w_incl = w_all.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_excl = w_all.rowsBetween(Window.unboundedPreceding, -1)
 
-    local = src
+    local = df
     for s in scans:
         w = w_incl if s.include_current else w_excl
         if s.kind == "sum":
             local = local.withColumn(f"_l_{s.name}", F.sum(s.expr).over(w))
         else:
             local = local.withColumn(f"_l_{s.name}", F.last(s.expr, ignorenulls=True).over(w))
+    local = local.withColumn("_is_last", F.lead(F.lit(1)).over(w_all).isNull())
+    local = materialize(local)
 
-    # Per-chunk summary: totals, and each chunk's last non-null value in scan order.
-    aggs = []
+    # Per-chunk summary: the running values at each chunk's last row, with
+    # the last row itself included.
+    totals = []
     for s in scans:
+        lc = F.col(f"_l_{s.name}")
         if s.kind == "sum":
-            aggs.append(F.sum(s.expr).alias(f"_t_{s.name}"))
+            v = lc if s.include_current else F.coalesce(lc, F.lit(0)) + s.expr
         else:
-            tagged = F.when(s.expr.isNotNull(), F.struct(*[F.col(c) for c in order], s.expr.alias("v")))
-            pick = F.min(tagged) if descending else F.max(tagged)
-            aggs.append(pick.getField("v").alias(f"_t_{s.name}"))
-    summary = src.groupBy(*part).agg(*aggs)
+            v = lc if s.include_current else F.coalesce(s.expr, lc)
+        totals.append(v.alias(f"_t_{s.name}"))
+    summary = local.filter(F.col("_is_last")).select(*part, *totals)
     w_chunks = Window.partitionBy(*keys).orderBy(F.col(CHUNK).desc() if descending else F.col(CHUNK).asc())
     w_before = w_chunks.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
@@ -140,7 +145,7 @@ def ordered_scan(
             carry_cols.append(F.last(f"_t_{s.name}", ignorenulls=True).over(w_before).alias(f"_c_{s.name}"))
     carry = summary.select(*part, *carry_cols)
 
-    out = local.join(carry, part, "left")
+    out = local.drop("_is_last").join(carry, part, "left")
     for s in scans:
         lc, cc = F.col(f"_l_{s.name}"), F.col(f"_c_{s.name}")
         if s.kind == "sum":
