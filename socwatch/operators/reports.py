@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from socwatch.functions.formats import percent_label
 from socwatch.operators.ordered_scan import DEFAULT_ROWS_PER_CHUNK, assign_chunks, last_value, ordered_scan
 from socwatch.operators.sessions import sign_of
+from socwatch.runtime import materialize
 
 SAMPLES_PER_DAY = 2880  # nominal rate: one sample every 30 s
 SAMPLES_PER_HOUR = 120
@@ -145,6 +146,7 @@ def dedupe(samples: DataFrame) -> DataFrame:
 def late_flags(samples: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Samples (with file_path, received_at) plus ``threshold`` (greatest ts of
     the device's earlier files) and ``late``."""
+    samples = materialize(samples)  # read by the per-file maxima and by the join back
     files = samples.groupBy("device_id", "file_path", "received_at").agg(F.max("ts").alias("_file_max"))
     files = assign_chunks(files, ["device_id"], "received_at", rows_per_chunk)
     w = Window.partitionBy("device_id", "_chunk").orderBy("received_at", "file_path")
@@ -176,10 +178,12 @@ def late_arrivals(samples: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHU
 def upload_lag(samples: DataFrame) -> DataFrame:
     """Per device: files, max and lower-median lag (received_at minus the
     file's newest sample, seconds) and files over an hour."""
-    per_file = samples.groupBy("file_path", "received_at").agg(F.max("ts").alias("_newest"))
-    per_file = per_file.select("file_path", F.timestamp_diff("SECOND", F.col("_newest"), F.col("received_at")).alias("lag"))
-    devices = samples.select("file_path", "device_id").distinct()
-    j = devices.join(per_file, "file_path")
+    # One pass over the samples: (file, device) pairs with their newest sample;
+    # the file's newest sample is then the maximum over its (few) devices.
+    pairs = samples.groupBy("file_path", "received_at", "device_id").agg(F.max("ts").alias("_newest"))
+    w = Window.partitionBy("file_path")
+    lag = F.timestamp_diff("SECOND", F.max("_newest").over(w), F.col("received_at"))
+    j = pairs.select("device_id", lag.alias("lag"))
     return j.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("files"),
         F.max("lag").alias("max_lag_seconds"),
