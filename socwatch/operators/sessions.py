@@ -20,7 +20,7 @@ negative current (charging) and +1 otherwise:
 No loop is needed.  With W = 2k+1 and ``level`` the unclamped running sum of
 signs, a sample confirms exactly when the previous sample with the same
 ``level mod W`` sits a whole W below (s=+1) or above (s=-1); before any
-such sample the reference level is ``pmod(level+k, W) - k``.  Everything
+such sample the level compared against is ``pmod(level+k, W) - k``.  Everything
 else is running sums and forward/backward fills, which
 :mod:`socwatch.operators.ordered_scan` computes chunk-parallel, so one hot
 device id never lands in a single task.

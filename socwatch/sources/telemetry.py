@@ -81,3 +81,24 @@ def split_usable(
         p, F.col("reject_reason").isNotNull(), ["line_id", "file_path", "line_no", "line", "reject_reason"]
     )
     return samples, quarantine
+
+
+def read_raw_lines(spark, path: str) -> DataFrame:
+    """Raw telemetry CSV files under ``path`` as telemetry lines.
+
+    Columns: line_id, file_path, line_no (null: the text reader does not
+    number lines), received_at (the file's modification time) and line.
+    line_id is a hash of the file path and the line text, so repeated
+    identical lines within one file share it; land uploads as tables of
+    numbered lines where every line needs its own id.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path)
+    fp = F.col("_metadata.file_path")
+    line = F.regexp_replace(F.col("value"), "\r$", "")
+    return raw.select(
+        F.xxhash64(fp, line).alias("line_id"),
+        fp.alias("file_path"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        line.alias("line"),
+    )
