@@ -31,6 +31,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from socwatch.runtime import materialize
 from socwatch.operators.ordered_scan import (
     CHUNK,
     DEFAULT_ROWS_PER_CHUNK,
@@ -106,6 +107,7 @@ def debounce(
     s = assign_chunks(samples.withColumn("sign", sign_of(F.col("current"))), KEY, "ts", rows_per_chunk)
 
     pass1 = [
+        running_sum("pos", F.lit(1)),
         running_sum("level", F.col("sign")),
         last_value("prev_sign", F.col("sign"), include_current=False),
     ]
@@ -191,15 +193,30 @@ def sessions(
     rows = d.filter(F.col("session_no") > 0)
 
     # One row per session: partial (map-side) aggregation keeps a long
-    # session of a hot device from gathering in one place.
+    # session of a hot device from gathering in one place.  Rows are ordered
+    # by ``pos`` (the sample's ordinal within its device), so first/last
+    # values are min_by/max_by over a long and the aggregation is hash-based.
     kept = ~F.col("excluded")
+    pos, pos_plus = F.col("pos"), F.when(F.col("sign") > 0, F.col("pos"))
+
+    def first(c: str):
+        return F.min_by(c, pos).alias(f"f_{c}")
+
     per = rows.groupBy("device_id", "session_no").agg(
-        F.min(F.struct("ts", "line_id", "soc", "sign", "gap_start", "max_temp", "min_temp")).alias("first"),
-        F.max(_point("ts", "line_id", "soc")).alias("last"),
-        F.max(F.when(F.col("sign") > 0, _point("ts", "line_id", "soc"))).alias("last_pos"),
+        *[first(c) for c in ("ts", "line_id", "soc", "sign", "gap_start", "max_temp", "min_temp")],
+        *[F.max_by(c, pos).alias(f"l_{c}") for c in ("ts", "line_id", "soc")],
+        *[F.max_by(c, pos_plus).alias(f"p_{c}") for c in ("ts", "line_id", "soc")],
         F.max(F.when(kept, F.col("max_temp"))).alias("hi"),
         F.min(F.when(kept, F.col("min_temp"))).alias("lo"),
     )
+    per = per.select(
+        "device_id", "session_no", "hi", "lo",
+        F.struct(*[F.col(f"f_{c}").alias(c) for c in ("ts", "line_id", "soc", "sign", "gap_start", "max_temp", "min_temp")]).alias("first"),
+        F.struct(*[F.col(f"l_{c}").alias(c) for c in ("ts", "line_id", "soc")]).alias("last"),
+        F.when(F.col("p_line_id").isNotNull(), F.struct(*[F.col(f"p_{c}").alias(c) for c in ("ts", "line_id", "soc")])).alias("last_pos"),
+    )
+    # One row per session, read by both sides of the next-session join.
+    per = materialize(per)
     nxt = per.select(
         "device_id",
         (F.col("session_no") - 1).alias("session_no"),
