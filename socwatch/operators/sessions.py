@@ -298,6 +298,6 @@ def with_metrics(sessions_df: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "BATCH_K", "STREAM_K", "GAP_MINUTES", "SESSION_COLUMNS", "CHUNK",
+    "BATCH_K", "STREAM_K", "GAP_MINUTES", "SESSION_COLUMNS", "CHUNK", "DEFAULT_ROWS_PER_CHUNK",
     "sign_of", "mode_name", "polarity_runs", "debounce", "sessions", "mode_transitions", "reconcile", "with_metrics",
 ]

@@ -11,6 +11,7 @@ from socwatch.runtime import checkpoint_dir, read_table
 from socwatch.sources.telemetry import parse_lines
 
 OUTPUT_CONF = "spark.socwatch.output.dir"
+CHUNK_CONF = "spark.socwatch.rowsPerChunk"
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,3 +35,10 @@ def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
         root = os.path.join(os.path.dirname(ck.rstrip("/")), "socwatch-output")
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
     return os.path.join(root, job, tag)
+
+
+def rows_per_chunk(spark: SparkSession) -> int:
+    """Rows per chunk of the per-device ordered scans (``spark.socwatch.rowsPerChunk``)."""
+    from socwatch.operators.ordered_scan import DEFAULT_ROWS_PER_CHUNK
+
+    return int(spark.conf.get(CHUNK_CONF, str(DEFAULT_ROWS_PER_CHUNK)))

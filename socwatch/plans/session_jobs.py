@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from socwatch.operators import cells, reports
 from socwatch.operators import sessions as sx
-from socwatch.plans.common import lines, output_dir, samples
+from socwatch.plans.common import lines, output_dir, rows_per_chunk, samples
 from socwatch.plans.telemetry_jobs import preview
 from socwatch.sources.stores import append_cells
 from socwatch.sources.telemetry import split_usable
@@ -18,26 +18,26 @@ from socwatch.sources.telemetry import split_usable
 
 def batch_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch rule: k = 4, no gap splitting, over all parsed samples."""
-    return sx.sessions(samples(spark, tables_dir), k=sx.BATCH_K).select(*sx.SESSION_COLUMNS)
+    return sx.sessions(samples(spark, tables_dir), k=sx.BATCH_K, rows_per_chunk=rows_per_chunk(spark)).select(*sx.SESSION_COLUMNS)
 
 
 def stream_rule_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming rule: k = 5 and discharges split at 30-minute parking gaps."""
-    return sx.sessions(samples(spark, tables_dir), k=sx.STREAM_K, gap_minutes=sx.GAP_MINUTES).select(*sx.SESSION_COLUMNS)
+    return sx.sessions(samples(spark, tables_dir), k=sx.STREAM_K, gap_minutes=sx.GAP_MINUTES, rows_per_chunk=rows_per_chunk(spark)).select(*sx.SESSION_COLUMNS)
 
 
 def polarity_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = sx.polarity_runs(samples(spark, tables_dir))
+    r = sx.polarity_runs(samples(spark, tables_dir), rows_per_chunk(spark))
     return r.select("line_id", "device_id", "ts", "sign", "run_no", "anchor_line_id", "anchor_ts", "anchor_soc")
 
 
 def debounced_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = sx.debounce(samples(spark, tables_dir), sx.BATCH_K)
+    d = sx.debounce(samples(spark, tables_dir), sx.BATCH_K, None, rows_per_chunk(spark))
     return d.select("line_id", "device_id", "ts", "sign", "counter", "confirms", sx.mode_name(F.col("mode")).alias("mode"))
 
 
 def mode_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sx.mode_transitions(samples(spark, tables_dir), sx.BATCH_K).drop("run_no")
+    return sx.mode_transitions(samples(spark, tables_dir), sx.BATCH_K, rows_per_chunk(spark)).drop("run_no")
 
 
 def charge_discharge_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def session_boundary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parking_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-closed discharges with the SOC before and after the parking gap."""
-    s = sx.sessions(samples(spark, tables_dir), k=sx.STREAM_K, gap_minutes=sx.GAP_MINUTES)
+    s = sx.sessions(samples(spark, tables_dir), k=sx.STREAM_K, gap_minutes=sx.GAP_MINUTES, rows_per_chunk=rows_per_chunk(spark))
     gaps = s.filter(F.col("closed_by") == "gap")
     return gaps.select(
         "device_id",
@@ -171,7 +171,10 @@ def approx_session_duration_percentiles(spark: SparkSession, tables_dir: str) ->
     return duration_percentiles(stream_rule_sessions(spark, tables_dir))
 
 
-def run_batch_analysis(raw: DataFrame, out_dir: str, start=reports.ANALYSIS_START, end=reports.ANALYSIS_END) -> DataFrame:
+def run_batch_analysis(
+    raw: DataFrame, out_dir: str, start=reports.ANALYSIS_START, end=reports.ANALYSIS_END,
+    chunk_rows: int = sx.DEFAULT_ROWS_PER_CHUNK,
+) -> DataFrame:
     """The whole batch analysis over raw lines.
 
     Writes under ``out_dir``: ``quarantine`` (unusable lines), ``completeness``
@@ -185,7 +188,7 @@ def run_batch_analysis(raw: DataFrame, out_dir: str, start=reports.ANALYSIS_STAR
     in_range = reports.date_range_filter(good, start, end)
     reports.completeness(good, start, end).write.mode("overwrite").parquet(os.path.join(out_dir, "completeness"))
     preview(good, 10).write.mode("overwrite").parquet(os.path.join(out_dir, "preview"))
-    sess = sx.sessions(in_range, k=sx.BATCH_K).select(*sx.SESSION_COLUMNS)
+    sess = sx.sessions(in_range, k=sx.BATCH_K, rows_per_chunk=chunk_rows).select(*sx.SESSION_COLUMNS)
     sess_path = os.path.join(out_dir, "sessions")
     _metrics_columns(sess).write.mode("overwrite").parquet(sess_path)
     stored = raw.sparkSession.read.parquet(sess_path)
@@ -195,4 +198,4 @@ def run_batch_analysis(raw: DataFrame, out_dir: str, start=reports.ANALYSIS_STAR
 
 def batch_charge_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = output_dir(spark, "batch_charge_analysis", tables_dir)
-    return run_batch_analysis(lines(spark, tables_dir), out)
+    return run_batch_analysis(lines(spark, tables_dir), out, chunk_rows=rows_per_chunk(spark))

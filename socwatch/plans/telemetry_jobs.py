@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from socwatch.operators import reports
-from socwatch.plans.common import lines, output_dir, samples
+from socwatch.plans.common import lines, output_dir, rows_per_chunk, samples
 from socwatch.sources.telemetry import SAMPLE_COLUMNS, event_times, split_usable, validate_lines
 
 
@@ -73,7 +73,7 @@ def duplicate_sample_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.late_arrivals(samples(spark, tables_dir, ["file_path", "received_at"]))
+    return reports.late_arrivals(samples(spark, tables_dir, ["file_path", "received_at"]), rows_per_chunk(spark))
 
 
 def telemetry_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def daily_device_completeness(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.reporting_gaps(samples(spark, tables_dir))
+    return reports.reporting_gaps(samples(spark, tables_dir), rows_per_chunk=rows_per_chunk(spark))
 
 
 def device_history(spark: SparkSession, tables_dir: str) -> DataFrame:
