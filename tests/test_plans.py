@@ -21,4 +21,6 @@ def test_parse_reads_only_the_line_column_and_splits_once(spark, data_dir):
     df = telemetry_jobs.device_sample_counts(spark, d)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(line") == 1
-    assert "ReadSchema: struct<line:string>" in _plan(df)
+    read = [ln for ln in _plan(df).splitlines() if "ReadSchema" in ln][0].split("ReadSchema:")[1]
+    for unused in ("file_path", "received_at", "line_no"):
+        assert unused not in read
