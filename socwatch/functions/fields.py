@@ -70,16 +70,10 @@ def _time_of_day(tok: Column) -> tuple[Column, Column, Column]:
     )
 
 
-def event_time(fields: Column) -> Column:
-    """Timestamp (no zone) from fields 22-24 and the time of field 20, or null.
-
-    Single-expression form; :func:`typed_fields` computes the same value in
-    stages for whole-table parsing."""
-    return make_event_time(as_int(field(fields, 22)), as_int(field(fields, 23)), as_int(field(fields, 24)),
-                           time_token(field(fields, 20)))
-
-
 def make_event_time(year: Column, month: Column, day: Column, tok: Column) -> Column:
+    """Timestamp (no zone) from parsed year, month, day and the time-of-day
+    token, or null when the date is not a calendar date or the token is not
+    ``H:mm:ss``."""
     ok = F.regexp_like(tok, F.lit(TIME_PATTERN))
     hour, minute, second = _time_of_day(tok)
     return F.when(
@@ -122,19 +116,3 @@ def typed_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
         .when(~numbers_ok, F.lit(REJECT_BAD_NUMBER))
     )
     return staged.withColumn("reject_reason", reason).drop("_y", "_m", "_d", "_tok")
-
-
-def reject_reason(fields: Column) -> Column:
-    """First reason a line cannot be used, or null for a usable sample."""
-    numbers_ok = (
-        as_decimal(field(fields, 2)).isNotNull()
-        & as_decimal(field(fields, 3)).isNotNull()
-        & as_int(field(fields, 12)).isNotNull()
-        & as_int(field(fields, 15)).isNotNull()
-    )
-    return (
-        F.when(F.size(fields) < MIN_FIELDS, F.lit(REJECT_TOO_FEW_FIELDS))
-        .when(field(fields, 0) == "", F.lit(REJECT_MISSING_DEVICE))
-        .when(event_time(fields).isNull(), F.lit(REJECT_BAD_TIME))
-        .when(~numbers_ok, F.lit(REJECT_BAD_NUMBER))
-    )

@@ -17,11 +17,6 @@ from socwatch.runtime import materialize
 SAMPLE_COLUMNS = ["line_id", "device_id", "ts", "current", "soc", "max_temp", "min_temp"]
 
 
-def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds ``_f``, the split fields of each line."""
-    return lines.withColumn("_f", fx.split_fields(F.col(line_col)))
-
-
 def _parsed(lines: DataFrame) -> DataFrame:
     return fx.typed_fields(lines)
 
