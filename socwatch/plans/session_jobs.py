@@ -199,3 +199,21 @@ def run_batch_analysis(
 def batch_charge_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = output_dir(spark, "batch_charge_analysis", tables_dir)
     return run_batch_analysis(lines(spark, tables_dir), out, chunk_rows=rows_per_chunk(spark))
+
+
+def soc_rates(sessions_df: DataFrame) -> DataFrame:
+    """Per device and session type: sessions of at least one whole minute,
+    their total minutes and SOC change, and the SOC change per hour.  A
+    falling charge rate over time is an early sign of an ageing pack."""
+    mins = F.timestamp_diff("MINUTE", F.col("start_ts"), F.col("end_ts"))
+    g = sessions_df.filter(mins > 0).groupBy("device_id", "type").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum(mins).cast("long").alias("total_minutes"),
+        F.sum(F.col("end_soc") - F.col("start_soc")).alias("soc_change"),
+    )
+    return g.withColumn("soc_per_hour", F.col("soc_change") / (F.col("total_minutes") / F.lit(60.0)))
+
+
+def device_soc_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charge and discharge speed per device, from the streaming-rule sessions."""
+    return soc_rates(stream_rule_sessions(spark, tables_dir))
