@@ -29,10 +29,7 @@ def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     for a given input, so a rerun replaces its earlier output."""
     root = spark.conf.get(OUTPUT_CONF, None)
     if not root:
-        ck = checkpoint_dir(spark)
-        if not ck:
-            raise RuntimeError(f"set {OUTPUT_CONF} or spark.checkpoint.dir to a shared folder for job outputs")
-        root = os.path.join(os.path.dirname(ck.rstrip("/")), "socwatch-output")
+        root = os.path.join(os.path.dirname(checkpoint_dir(spark).rstrip("/")), "socwatch-output")
     tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
     return os.path.join(root, job, tag)
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,28 +15,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster configures, if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder that the session names in ``spark.checkpoint.dir``.
+
+    A session on a single machine may leave it out and gets a new temporary
+    folder; on a cluster its absence is an error, since executors do not share
+    local folders.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="socwatch-"))
+    return context.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` so later passes read it once.
 
-    With a checkpoint folder (the cluster's ``spark.checkpoint.dir``) the rows
-    are written there, which survives the loss of executors without
-    recomputation.  Without one the rows are persisted memory-and-disk and
-    recomputed from lineage if a block is lost.  The physical partitioning
-    is kept either way, so a following window on the same keys does not
-    shuffle again.
+    The rows are written to the checkpoint folder, which survives the loss of
+    executors without recomputation.  The physical partitioning is kept, so a
+    following window on the same keys does not shuffle again.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
