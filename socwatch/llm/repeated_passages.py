@@ -9,12 +9,12 @@ unlike any other, so they are first thinned out:
    one, so windows come in stretches.  A stretch equal to an earlier one
    repeats as a whole.  A stretch whose anchor stands nowhere else is unique.
 2. What remains are stretches with a common anchor but different ends.  The
-   suffixes at their bytes are sorted.  Each task sorts its own to runs and
+   suffixes at their anchors are sorted.  Each task sorts its own to runs and
    front-codes them (only what differs from the suffix before is kept).  Runs are
    exchanged by the first bytes of the suffixes, and combined by a loser tree
    that remembers how much each contender shares with the last winner, so no
-   known prefix is compared again.  Equal suffixes meet there, and all but the
-   earliest repeat.
+   known prefix is compared again.  The order and the common prefixes tell which
+   windows are equal from the anchor on; a hash settles the bytes before it.
 
 Earlier means a smaller doc_id, or an earlier start in the same document.
 At every step a task settles what it can before it sends anything, so a common
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -44,13 +45,16 @@ GATHERED = 1 << 19
 NO_ID = 2**63 - 1
 
 OPEN, KNOWN, REPEATED, CONTESTED = range(4)
-#: A stretch: hash of its anchor, hashes of its bytes, whose document (id and a hash of the text), first window, windows, state.
+#: A stretch: hash of its anchor, hashes of its bytes, whose document (id and a hash of the text), first window, windows,
+#: bytes from the first window to the anchor, state.
 STRETCH = np.dtype(
-    [("gram", "<u8"), ("bytes", "<u8"), ("more", "<u4"), ("id", "<i8"), ("text", "<i4"), ("start", "<i8"), ("count", "<i2"), ("state", "i1")]
+    [("gram", "<u8"), ("bytes", "<u8"), ("more", "<u4"), ("id", "<i8"), ("text", "<i4"), ("start", "<u4"), ("count", "u1"), ("before", "u1"), ("state", "i1")]
 )
-#: Where a suffix stands; places are ordered as their tuples.
-PLACE = np.dtype([("id", "<i8"), ("start", "<i8"), ("text", "<i4")])
-SPANS = "array<struct<id:long, text:int, start:long, count:int, contested:boolean>>"
+#: The most bytes of a window before its anchor.
+BEFORE = WIDTH - GRAM
+#: A suffix from an anchor on: where it stands, which of the windows that begin ``low`` to ``high`` bytes before it count, and those bytes.
+PLACE = np.dtype([("id", "<i8"), ("text", "<i4"), ("at", "<i8"), ("low", "u1"), ("high", "u1"), ("left", "u1", (BEFORE,))])
+SPANS = "array<struct<id:long, text:int, start:long, count:int, before:int, contested:boolean>>"
 
 _random = np.random.default_rng(5)
 _CODES = _random.integers(0, 2**63, (2, 256), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -75,8 +79,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def stretches(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Stretches of windows with one anchor, in several texts laid end to end.
 
-    Returns for each its text, first window, number of windows, the anchor's
-    hash and two hashes of all its bytes.
+    Returns for each its text, first window, number of windows, bytes before the
+    anchor, the anchor's hash and two hashes of all its bytes.
     """
     codes = np.frombuffer(data, dtype=np.uint8)
     sums = [np.concatenate(([np.uint64(0)], np.cumsum(table[codes] * _POWERS[: len(codes)]))) for table in _CODES]
@@ -102,7 +106,7 @@ def stretches(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.nda
     count = np.diff(first, append=len(anchors))
     a = window[first]
     b = a + count + WIDTH - 1
-    return text[first], a - starts[text[first]], count, hashes[anchors[first]], hashed(sums[0], a, b), hashed(sums[1], a, b)
+    return text[first], a - starts[text[first]], count, anchors[first] - a, hashes[anchors[first]], hashed(sums[0], a, b), hashed(sums[1], a, b)
 
 
 def _parts(rows: Iterable[tuple[int, int, bytes]]) -> Iterator[list[tuple[int, int, int, bytes]]]:
@@ -123,9 +127,9 @@ def _parts(rows: Iterable[tuple[int, int, bytes]]) -> Iterator[list[tuple[int, i
 def _found(portion: list[tuple[int, int, int, bytes]]) -> np.ndarray:
     ids, texts, offsets, pieces = zip(*portion, strict=True)
     ends = np.cumsum([len(p) for p in pieces])
-    text, start, count, gram, one, other = stretches(b"".join(pieces), np.concatenate(([0], ends[:-1])), ends)
+    text, start, count, before, gram, one, other = stretches(b"".join(pieces), np.concatenate(([0], ends[:-1])), ends)
     out = np.zeros(len(text), dtype=STRETCH)
-    out["gram"], out["bytes"], out["more"], out["count"] = gram, one, other.astype(np.uint32), count
+    out["gram"], out["bytes"], out["more"], out["count"], out["before"] = gram, one, other.astype(np.uint32), count, before
     out["id"], out["text"], out["start"] = np.array(ids)[text], np.array(texts)[text], np.array(offsets)[text] + start
     return out
 
@@ -158,7 +162,7 @@ def _row(documents: DataFrame) -> DataFrame:
 
 
 def _repeats(documents: DataFrame) -> DataFrame:
-    """Stretches that repeat earlier ones, and contested ones: id, text, start, count, contested."""
+    """Stretches that repeat earlier ones, and contested ones: id, text, start, count, before, contested."""
     buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bound_batches(documents.sparkSession)
 
@@ -187,8 +191,8 @@ def _repeats(documents: DataFrame) -> DataFrame:
         made = []
         for blobs in buckets:
             found = settle(np.concatenate([np.frombuffer(b, dtype=STRETCH) for b in blobs]), last=True)
-            columns = [found[k].tolist() for k in ("id", "text", "start", "count")] + [(found["state"] == CONTESTED).tolist()]
-            made.append([dict(zip(("id", "text", "start", "count", "contested"), row, strict=True)) for row in zip(*columns, strict=True)])
+            columns = [found[k].tolist() for k in ("id", "text", "start", "count", "before")] + [(found["state"] == CONTESTED).tolist()]
+            made.append([dict(zip(("id", "text", "start", "count", "before", "contested"), row, strict=True)) for row in zip(*columns, strict=True)])
         return [made]
 
     sent = _row(documents).mapInArrow(search, "bucket int, found binary")
@@ -197,11 +201,10 @@ def _repeats(documents: DataFrame) -> DataFrame:
 
 
 class Run(NamedTuple):
-    """Sorted suffixes: how much each shares with the one before, the rest of their bytes, and where they stand."""
+    """Sorted suffixes: how much each shares with the one before, and the rest of their bytes."""
 
     shared: bytes
     rest: bytes
-    places: list[tuple[int, int, int]]
 
     def suffixes(self) -> Iterator[tuple[int, bytes]]:
         suffix, at = b"", 0
@@ -211,16 +214,17 @@ class Run(NamedTuple):
             yield shared, suffix
 
 
-def front_coded(suffixes: list[bytes]) -> tuple[bytes, bytes]:
-    """Code sorted, distinct suffixes of WIDTH bytes."""
+def front_coded(suffixes: list[bytes]) -> Run:
+    """Code sorted suffixes of WIDTH bytes."""
     rows = np.frombuffer(b"".join(suffixes), dtype=np.uint8).reshape(-1, WIDTH)
+    differ = rows[1:] != rows[:-1]
     shared = np.zeros(len(rows), dtype=np.uint8)
-    shared[1:] = (rows[1:] != rows[:-1]).argmax(axis=1)
-    return shared.tobytes(), rows[np.arange(WIDTH) >= shared[:, None]].tobytes()
+    shared[1:] = np.where(differ.any(axis=1), differ.argmax(axis=1), WIDTH)
+    return Run(shared.tobytes(), rows[np.arange(WIDTH) >= shared[:, None]].tobytes())
 
 
-def merged(runs: list[Run]) -> Iterator[tuple[bool, tuple[int, int, int]]]:
-    """All places in order of their suffixes, each with whether its suffix equals the one before.
+def merged(runs: list[Run]) -> Iterator[tuple[int, int]]:
+    """For all suffixes in order: the run, and how many bytes are as in the suffix before.
 
     In the loser tree, ``shared[r]`` is how much the head of run r has in common
     with the suffix it last lost to, which on the winner's path is the last
@@ -228,13 +232,12 @@ def merged(runs: list[Run]) -> Iterator[tuple[bool, tuple[int, int, int]]]:
     the same are bytes compared, from there on.
     """
     width = 1 << max(0, len(runs) - 1).bit_length()
-    streams = [zip(run.suffixes(), run.places, strict=True) for run in runs] + [iter(())] * (width - len(runs))
+    streams = [run.suffixes() for run in runs] + [iter(())] * (width - len(runs))
     heads: list[bytes | None] = [None] * width
-    places: list[tuple[int, int, int]] = [(0, 0, 0)] * width
     shared = [0] * width
 
     def advance(run: int) -> None:
-        (shared[run], heads[run]), places[run] = next(streams[run], ((0, None), (0, 0, 0)))
+        shared[run], heads[run] = next(streams[run], (0, None))
 
     def play(one: int, other: int) -> tuple[int, int]:
         """Winner and loser; what the loser shares with the winner is noted."""
@@ -255,7 +258,7 @@ def merged(runs: list[Run]) -> Iterator[tuple[bool, tuple[int, int, int]]]:
         winners[node], losers[node] = play(winners[2 * node], winners[2 * node + 1])
     winner = winners[1] if width > 1 else 0
     while heads[winner] is not None:
-        yield shared[winner] == WIDTH, places[winner]
+        yield winner, shared[winner]
         advance(winner)
         node = (winner + width) // 2
         while node:
@@ -263,69 +266,79 @@ def merged(runs: list[Run]) -> Iterator[tuple[bool, tuple[int, int, int]]]:
             node //= 2
 
 
-def _repeated_places(runs: list[Run]) -> Iterator[tuple[int, int, int]]:
-    """Places (id, start, text) whose suffix also starts earlier."""
-    equal: list[tuple[int, int, int]] = []
-    for same, place in merged(runs):
-        if not same:
-            yield from _later(equal)
-            equal = []
-        equal.append(place)
-    yield from _later(equal)
+def repeated_windows(places: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Windows equal to an earlier one, as rows (place, first, last byte before the anchor).
 
-
-def _later(equal: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    if len(equal) > 1:
-        earliest = min(equal)
-        yield from (place for place in equal if place != earliest)
+    ``places`` are in order of their suffixes, and ``shared`` says how much each
+    has in common with the one before.
+    """
+    repeated = np.zeros((len(places), BEFORE + 2), dtype=np.int8)  # a column for each number of bytes before the anchor, from 1 on
+    left = np.zeros(len(places), dtype=np.uint64)
+    for before in range(BEFORE + 1):
+        if before:
+            left = _mix(left * np.uint64(_BASE) + places["left"][:, before - 1] + np.uint64(1))
+        own = np.flatnonzero((places["low"] <= before) & (before <= places["high"]))
+        if len(own) > 1:
+            alike = np.cumsum(shared < WIDTH - before)[own]
+            order = np.lexsort([places["text"][own], places["at"][own], places["id"][own], left[own], alike])
+            own, alike = own[order], alike[order]
+            new = (np.diff(alike, prepend=-1) != 0) | (np.diff(left[own], prepend=~left[own[:1]]) != 0)
+            first = own[np.flatnonzero(new)[np.cumsum(new) - 1]]
+            later = np.any([places[k][own] != places[k][first] for k in ("id", "at", "text")], axis=0)
+            repeated[own[later], before + 1] = 1
+    edges = np.diff(repeated, axis=1, append=0)
+    place, begin = np.nonzero(edges == 1)
+    return np.stack([place, begin, np.nonzero(edges == -1)[1] - 1], axis=1)
 
 
 def _sorted_out(documents: DataFrame, contested: DataFrame) -> DataFrame:
     """Windows of contested stretches that repeat earlier ones: id, text, start, count."""
     parts = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own = contested.groupBy("id", F.col("text").alias("text_hash")).agg(F.collect_set(F.struct("start", "count")).alias("stretches"))
+    own = contested.groupBy("id", F.col("text").alias("text_hash")).agg(F.collect_set(F.struct("start", "count", "before")).alias("stretches"))
     chosen = _row(documents).join(own, ["id", "text_hash"]).select("id", "text_hash", "data", "stretches")
 
-    def send(first: dict[bytes, tuple[int, int, int]], repeated: list[tuple[int, int, int]]) -> pa.RecordBatch:
-        dealt: dict[int, list[bytes]] = {}
-        for suffix in sorted(first):
-            dealt.setdefault(zlib.crc32(suffix[:12]) % parts, []).append(suffix)
-        rows = [(part, *front_coded(own), [first[s] for s in own]) for part, own in dealt.items()]
-        rows += [(part, b"", b"", repeated[part::parts]) for part in range(min(parts, len(repeated)))]  # settled already
-        columns = zip(*((part, shared, rest, np.array(own, dtype=PLACE).tobytes()) for part, shared, rest, own in rows), strict=True)
-        arrays = [pa.array(c, t) for c, t in zip(columns, [pa.int32(), *[pa.binary()] * 3], strict=True)]
-        return pa.RecordBatch.from_arrays(arrays, ["part", "shared", "rest", "places"])
+    def send(gathered: list[tuple[bytes, tuple]]) -> pa.RecordBatch:
+        dealt: dict[int, list[tuple[bytes, tuple]]] = {}
+        for item in sorted(gathered, key=itemgetter(0)):
+            dealt.setdefault(zlib.crc32(item[0][:GRAM]) % parts, []).append(item)
+        runs = [front_coded([suffix for suffix, _ in items]) for items in dealt.values()]
+        places = [np.array([place for _, place in items], dtype=PLACE).tobytes() for items in dealt.values()]
+        columns = [pa.array(list(dealt), pa.int32()), *(pa.array(c, pa.binary()) for c in ([r.shared for r in runs], [r.rest for r in runs], places))]
+        return pa.RecordBatch.from_arrays(columns, ["part", "shared", "rest", "places"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first: dict[bytes, tuple[int, int, int]] = {}
-        repeated: list[tuple[int, int, int]] = []
+        gathered: list[tuple[bytes, tuple]] = []
         for batch in batches:
             for row, text, data, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for start in (s["start"] + k for s in own for k in range(s["count"])):
-                    here, suffix = (row, start, text), data[start : start + WIDTH]
-                    there = first.setdefault(suffix, here)
-                    if there != here:
-                        first[suffix] = min(here, there)
-                        repeated.append(max(here, there))
-                if len(first) + len(repeated) > GATHERED:
-                    yield send(first, repeated)
-                    first, repeated = {}, []
-        if first:
-            yield send(first, repeated)
-
-    def combine(groups: list[list[dict]]) -> list[list[list[tuple]]]:
+                for s in own:
+                    at = s["start"] + s["before"]
+                    left = tuple(data[s["start"] : at][::-1].ljust(BEFORE, b"\0"))
+                    place = (row, text, at, s["before"] - s["count"] + 1, s["before"], left)
+                    gathered.append((data[at : at + WIDTH].ljust(WIDTH, b"\0"), place))
+                if len(gathered) > GATHERED // 8:
+                    yield send(gathered)
+                    gathered = []
+        if gathered:
+            yield send(gathered)
+
+    def combine(groups: list[list[dict]]) -> list[list[list[dict]]]:
         made = []
         for runs in groups:
-            coded = [Run(r["shared"], r["rest"], np.frombuffer(r["places"], dtype=PLACE).tolist()) for r in runs]
-            found = [place for run in coded if not run.shared for place in run.places]
-            found += _repeated_places([run for run in coded if run.shared])
-            made.append([{"id": i, "start": s, "text": t} for i, s, t in found])
+            own = [np.frombuffer(r["places"], dtype=PLACE) for r in runs]
+            order = np.array(list(merged([Run(r["shared"], r["rest"]) for r in runs])))
+            within = np.empty(len(order), dtype=np.int64)  # which suffix of its run comes at each step
+            within[np.argsort(order[:, 0], kind="stable")] = np.concatenate([np.arange(len(o)) for o in own])
+            firsts = np.cumsum([0, *map(len, own)])[order[:, 0]]
+            places = np.concatenate(own)[firsts + within]
+            found = repeated_windows(places, order[:, 1])
+            of = places[found[:, 0]]
+            columns = of["id"].tolist(), of["text"].tolist(), (of["at"] - found[:, 2]).tolist(), (found[:, 2] - found[:, 1] + 1).tolist()
+            made.append([dict(zip(("id", "text", "start", "count"), row, strict=True)) for row in zip(*columns, strict=True)])
         return [made]
 
     sent = chosen.mapInArrow(sort, "part int, shared binary, rest binary, places binary")
     gathered = sent.groupBy("part").agg(F.collect_list(F.struct("shared", "rest", "places")).alias("runs"))
-    found = map_columns(gathered, ["runs"], "found array<struct<id:long, start:long, text:int>>", combine).select(F.inline("found"))
-    return found.select("id", "text", "start", F.lit(1).alias("count"))
+    return map_columns(gathered, ["runs"], "found array<struct<id:long, text:int, start:long, count:int>>", combine).select(F.inline("found"))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -337,7 +350,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     of the text; a repeated row has no effect on its equal.
     """
     spans = materialize(_repeats(documents))
-    whole = spans.filter("not contested").drop("contested")
+    whole = spans.filter("not contested").drop("contested", "before")
     removed = whole.unionByName(_sorted_out(documents, spans.filter("contested")))
     own = removed.groupBy("id", F.col("text").alias("text_hash")).agg(F.collect_list(F.struct("start", "count")).alias("spans"))
 
