@@ -35,8 +35,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` so later passes read it once.
 
     The rows are written to the checkpoint folder, which survives the loss of
-    executors without recomputation.  The physical partitioning is kept, so a
-    following window on the same keys does not shuffle again.
+    executors without recomputation.  Shuffle files behind them are deleted at
+    once.  The physical partitioning is kept, so a following window on the same
+    keys does not shuffle again.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark, cleanup = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    checkpoint_dir(spark)
+    before = spark.conf.get(cleanup, "false")
+    spark.conf.set(cleanup, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(cleanup, before)
