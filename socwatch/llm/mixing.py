@@ -105,9 +105,9 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int =
         .withColumn("_shard", F.pmod(place, "_shards"))
     )
     shards = dealt.groupBy("_key", "_shard").agg(F.sum("size").alias("_shard_size"), F.first("_source_quota").alias("_source_quota"))
-    quotas = apportion(shards, ["_key"], "_shard", "_shard_size", "_source_quota").select("_key", "_shard", "_shard_size", "quota")
+    quotas = apportion(shards, ["_key"], "_shard", "_shard_size", "_source_quota").select("_key", "_shard", "_shard_size", F.col("quota").alias("_quota"))
     in_order = Window.partitionBy("_key", "_shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
-    words = F.least(F.col("quota") * BLOCK_WORDS, MOST_TIMES * F.col("_shard_size"))
+    words = F.least(F.col("_quota") * BLOCK_WORDS, MOST_TIMES * F.col("_shard_size"))
     passes = F.floor(words / F.greatest("_shard_size", F.lit(1)))
     last_pass = words - passes * F.col("_shard_size") - F.col("_before")
     return (

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD = re.compile(WORD_PATTERN)
 
-BATCH_BYTES = "8m"
+BATCH_BYTES = "4m"
 
 
 def bound_batches(spark: SparkSession) -> None:
