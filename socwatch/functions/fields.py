@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 MIN_FIELDS = 25
 
 # Accepted number shapes: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # Accepted integer shape: optional sign and digits (range checked by the cast).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Time of day: hour 0-23 in one or two digits, minutes and seconds 00-59.
-TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 REJECT_TOO_FEW_FIELDS = "too_few_fields"
 REJECT_MISSING_DEVICE = "missing_device"

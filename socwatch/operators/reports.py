@@ -17,6 +17,7 @@ from socwatch.functions.formats import percent_label
 from socwatch.operators.ordered_scan import DEFAULT_ROWS_PER_CHUNK, assign_chunks, last_value, ordered_scan
 from socwatch.operators.sessions import sign_of
 from socwatch.runtime import materialize
+from socwatch.sources.telemetry import keep_where
 
 SAMPLES_PER_DAY = 2880  # nominal rate: one sample every 30 s
 SAMPLES_PER_HOUR = 120
@@ -211,7 +212,7 @@ def repeated_uploads(lines: DataFrame) -> DataFrame:
 def reject_summary(validated: DataFrame) -> DataFrame:
     """Unusable lines per (received day, reason): lines, files, devices."""
     dev = F.split(F.col("line"), ",", -1).getItem(0)
-    bad = validated.filter(F.col("reject_reason").isNotNull())
+    bad = keep_where(validated, F.col("reject_reason").isNotNull(), ["received_at", "reject_reason", "file_path", "line"])
     return bad.groupBy(F.to_date("received_at").alias("received_date"), "reject_reason").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("file_path").alias("files"),

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,15 +23,14 @@ def samples(spark: SparkSession, tables_dir: str, extra: list[str] | None = None
     return parse_lines(lines(spark, tables_dir), extra)
 
 
-def output_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+def output_dir(spark: SparkSession, job: str) -> str:
     """Where a job writes its tables: ``spark.socwatch.output.dir`` if set,
-    else a folder under the cluster's checkpoint folder.  The path is stable
-    for a given input, so a rerun replaces its earlier output."""
+    else a folder beside the cluster's checkpoint folder.  Every call names a
+    new one, so a run never reads or replaces what an earlier one left."""
     root = spark.conf.get(OUTPUT_CONF, None)
     if not root:
         root = os.path.join(os.path.dirname(checkpoint_dir(spark).rstrip("/")), "socwatch-output")
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return os.path.join(root, job, tag)
+    return os.path.join(root, job, uuid.uuid4().hex)
 
 
 def rows_per_chunk(spark: SparkSession) -> int:

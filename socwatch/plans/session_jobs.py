@@ -197,7 +197,7 @@ def run_batch_analysis(
 
 
 def batch_charge_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = output_dir(spark, "batch_charge_analysis", tables_dir)
+    out = output_dir(spark, "batch_charge_analysis")
     return run_batch_analysis(lines(spark, tables_dir), out, chunk_rows=rows_per_chunk(spark))
 
 

@@ -35,7 +35,7 @@ def ingest(raw: DataFrame, samples_path: str, quarantine_path: str) -> tuple[Dat
     good, bad = split_usable(raw, reuse=True)
     good = good.withColumn("event_date", F.to_date("ts"))
     (
-        good.repartition("event_date")
+        good.hint("rebalance", "event_date")
         .write.mode("overwrite")
         .partitionBy("event_date")
         .parquet(samples_path)
@@ -46,7 +46,7 @@ def ingest(raw: DataFrame, samples_path: str, quarantine_path: str) -> tuple[Dat
 
 def telemetry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest job; returns the written sample table."""
-    out = output_dir(spark, "telemetry_ingest", tables_dir)
+    out = output_dir(spark, "telemetry_ingest")
     written, _ = ingest(lines(spark, tables_dir), os.path.join(out, "samples"), os.path.join(out, "quarantine"))
     return written.select(
         "line_id", "device_id", "ts", "event_date", "current", "soc", "max_temp", "min_temp"

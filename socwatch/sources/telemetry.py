@@ -21,7 +21,7 @@ def _parsed(lines: DataFrame) -> DataFrame:
     return fx.typed_fields(lines)
 
 
-def _keep_where(p: DataFrame, cond, cols: list[str]) -> DataFrame:
+def keep_where(p: DataFrame, cond, cols: list[str]) -> DataFrame:
     """Rows of ``p`` where ``cond`` holds, projected to ``cols``.
 
     Emitted through a generator rather than a Filter: the optimizer would
@@ -43,7 +43,7 @@ def event_times(lines: DataFrame) -> DataFrame:
     """(line_id, ts, event_date) for every line with at least 25 fields; ts is
     null when the date or the time of day is not valid."""
     p = _parsed(lines).withColumn("event_date", F.to_date("ts"))
-    return _keep_where(p, F.col("_n") >= fx.MIN_FIELDS, ["line_id", "ts", "event_date"])
+    return keep_where(p, F.col("_n") >= fx.MIN_FIELDS, ["line_id", "ts", "event_date"])
 
 
 def parse_lines(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def parse_lines(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """
     keep = ["line_id"] + list(extra or [])
     p = _parsed(lines)
-    return _keep_where(p, F.col("reject_reason").isNull(), [*keep, *SAMPLE_COLUMNS[1:]])
+    return keep_where(p, F.col("reject_reason").isNull(), [*keep, *SAMPLE_COLUMNS[1:]])
 
 
 def split_usable(
@@ -71,8 +71,8 @@ def split_usable(
     p = _parsed(lines)
     if reuse:
         p = materialize(p)
-    samples = _keep_where(p, F.col("reject_reason").isNull(), ["line_id", *(extra or []), *SAMPLE_COLUMNS[1:]])
-    quarantine = _keep_where(
+    samples = keep_where(p, F.col("reject_reason").isNull(), ["line_id", *(extra or []), *SAMPLE_COLUMNS[1:]])
+    quarantine = keep_where(
         p, F.col("reject_reason").isNotNull(), ["line_id", "file_path", "line_no", "line", "reject_reason"]
     )
     return samples, quarantine
@@ -89,7 +89,7 @@ def read_raw_lines(spark, path: str) -> DataFrame:
     """
     raw = spark.read.option("lineSep", "\n").text(path)
     fp = F.col("_metadata.file_path")
-    line = F.regexp_replace(F.col("value"), "\r$", "")
+    line = F.regexp_replace(F.col("value"), "\r\\z", "")
     return raw.select(
         F.xxhash64(fp, line).alias("line_id"),
         fp.alias("file_path"),

@@ -21,7 +21,7 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.option("lineSep", "\n").text(path)
     return raw.select(
         F.col("_metadata.file_path").alias("path"),
-        F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
+        F.regexp_replace(F.col("value"), "\r\\z", "").alias("line"),
     )
 
 

@@ -6,9 +6,9 @@ def _files(spark, bodies):
 
 
 def test_line_rules(spark):
-    got = text.body_lines(_files(spark, ["a\r\nb\n", "x\ny", "", "\n", "c\r"])).orderBy("file_id", "line_no").collect()
+    got = text.body_lines(_files(spark, ["a\r\nb\n", "x\ny", "", "\n", "c\r", "d\r\r\ne"])).orderBy("file_id", "line_no").collect()
     assert [(r.file_id, r.line_no, r.line) for r in got] == [
-        (1, 1, "a"), (1, 2, "b"), (2, 1, "x"), (2, 2, "y"), (4, 1, ""), (5, 1, "c\r"),
+        (1, 1, "a"), (1, 2, "b"), (2, 1, "x"), (2, 2, "y"), (4, 1, ""), (5, 1, "c\r"), (6, 1, "d\r"), (6, 2, "e"),
     ]
 
 
@@ -18,6 +18,8 @@ def test_token_rules(spark):
         "a  b": ["a", "", "b"],
         " a": ["", "a"],
         "b  ": ["b"],
+        "c \r": ["c", "\r"],
+        "d \u2028": ["d", "\u2028"],
         "": [""],
         "   ": [],
         "A a,": ["A", "a,"],
