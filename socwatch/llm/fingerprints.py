@@ -23,10 +23,10 @@ from socwatch.llm.texts import map_columns
 SLOTS = 128
 #: Phrases of these levels (about 10 and 35 characters long) go into the fingerprint.
 LEVELS = (2, 3)
-#: After so many comparisons with the left neighbour, labels of 64 bits have shrunk to less than 6.
-TOSSES = 4
+#: After so many comparisons with the left neighbour, labels of 64 bits have shrunk to less than 8.
+TOSSES = 3
 #: Characters parsed at once; a longer text is parsed alone.
-CHARS_AT_ONCE = 1 << 20
+CHARS_AT_ONCE = 1 << 16
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -36,11 +36,13 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+_FACTORS = np.random.default_rng(3).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def _named(names: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """One name for each phrase, from the names in it and their order."""
-    sizes = np.diff(begins, append=len(names))
-    place = np.arange(len(names)) - np.repeat(begins, sizes)
-    return _mix(np.add.reduceat(_mix(names + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), begins))
+    place = np.arange(len(names)) - np.repeat(begins, np.diff(begins, append=len(names)))
+    return _mix(np.add.reduceat(names * _FACTORS[place & 255], begins))
 
 
 def _left(x: np.ndarray, firsts: np.ndarray, before: int) -> np.ndarray:
@@ -56,14 +58,14 @@ def next_level(names: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.nd
     starts_run = names != _left(names, firsts, 0)
     starts_run[firsts] = True
     runs = np.flatnonzero(starts_run)  # a run of equal symbols becomes one, so that neighbours differ
-    names, firsts = _named(names, runs), np.searchsorted(runs, firsts)
+    more = np.diff(runs, append=len(names)).astype(np.uint64) - np.uint64(1)
+    names, firsts = names[runs] + more * _FACTORS[0], np.searchsorted(runs, firsts)
     labels = names
-    for _ in range(TOSSES):
-        differ = labels ^ _left(labels, firsts, 0)
-        lowest = differ & (~differ + np.uint64(1))
-        place = np.bitwise_count(lowest - np.uint64(1)).astype(np.uint64) & np.uint64(63)
-        labels = 2 * place + ((labels >> place) & np.uint64(1))
-    following = np.append(labels[1:], np.uint64(0))
+    for _ in range(TOSSES):  # after the first toss a label fits into a byte
+        one, differ = labels.dtype.type(1), labels ^ _left(labels, firsts, 0)
+        place = np.bitwise_count((differ & (~differ + one)) - one).astype(np.uint8) & np.uint8(63)
+        labels = (place << np.uint8(1)) | ((labels >> place.astype(labels.dtype)) & one).astype(np.uint8)
+    following = np.append(labels[1:], np.uint8(0))
     following[firsts[1:] - 1] = 0
     begins = (labels < _left(labels, firsts, 0)) & (labels <= following)
     begins[firsts] = True
