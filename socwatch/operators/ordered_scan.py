@@ -5,8 +5,8 @@ sums and "last non-null value so far" over a device's samples in
 (ts, line_id) order.  A plain ``Window.partitionBy("device_id")`` puts a
 device's whole history in one task, and the fleet has hot ids (the
 factory-default id alone carries a tenth of all lines; any one id may
-carry a third).  Instead each device's series is cut into time-contiguous
-chunks of bounded size, and every scan runs in two levels:
+carry a third).  Instead the rows are cut, in order, into chunks of about
+equal size, and every scan runs in two levels:
 
 1. inside a chunk, a window over ``(keys..., chunk)`` ordered by the sort
    columns (one exchange, spread over many tasks even for a hot device);
@@ -42,30 +42,21 @@ def epoch_seconds(ts: Column) -> Column:
 def assign_chunks(
     df: DataFrame,
     keys: list[str],
-    ts_col: str = "ts",
+    order: list[str],
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
-    """Adds ``_chunk``: equal-width time slices per key, about
-    ``rows_per_chunk`` rows each.  Equal timestamps always share a chunk, so
-    chunk order agrees with (ts, ...) order.
+    """Adds ``_chunk``: the number of the row's range when all rows are cut, in
+    order of keys and then ``order``, into ranges of about equal row counts.
 
-    The per-key statistics are one row per key; the join back is a broadcast
-    when AQE measures them under the threshold, otherwise a sort-merge join
-    whose skewed side AQE splits.
+    There are as many ranges as shuffle partitions, or more if a range would
+    then exceed about ``rows_per_chunk`` rows.  Neither a hot key nor a wrong
+    clock, nor many rows with one timestamp, makes a range larger.  Let one
+    :func:`ordered_scan` read the result; materialize it for more readers.
     """
-    # The rows are read twice (statistics, then the join), so read them once.
+    # Counted, sampled for the ranges and then shuffled, so compute it once.
     df = materialize(df)
-    sec = epoch_seconds(F.col(ts_col))
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(sec).alias("_lo"),
-        F.max(sec).alias("_hi"),
-    )
-    n_chunks = F.ceil(F.col("_n") / F.lit(rows_per_chunk)).cast("long")
-    chunk = F.when(n_chunks <= 1, F.lit(0).cast("long")).otherwise(
-        F.floor((sec - F.col("_lo")) * n_chunks / (F.col("_hi") - F.col("_lo") + 1)).cast("long")
-    )
-    return df.join(stats, keys, "inner").withColumn(CHUNK, chunk).drop("_n", "_lo", "_hi")
+    ranges = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // rows_per_chunk))
+    return df.repartitionByRange(ranges, *keys, *order).withColumn(CHUNK, F.spark_partition_id().cast("long"))
 
 
 @dataclass(frozen=True)

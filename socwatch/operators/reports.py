@@ -9,12 +9,13 @@ collects rows to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socwatch.functions.formats import percent_label
-from socwatch.operators.ordered_scan import DEFAULT_ROWS_PER_CHUNK, assign_chunks, last_value, ordered_scan
+from socwatch.operators.ordered_scan import DEFAULT_ROWS_PER_CHUNK, assign_chunks, epoch_seconds, last_value, ordered_scan
 from socwatch.operators.sessions import sign_of
 from socwatch.runtime import materialize
 from socwatch.sources.telemetry import keep_where
@@ -81,7 +82,7 @@ def hourly_counts(samples: DataFrame, nominal: int = SAMPLES_PER_HOUR) -> DataFr
 
 def reporting_gaps(samples: DataFrame, gap_minutes: int = 30, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Consecutive samples of a device at least ``gap_minutes`` apart."""
-    s = assign_chunks(samples.select("device_id", "ts", "line_id"), ["device_id"], "ts", rows_per_chunk)
+    s = assign_chunks(samples.select("device_id", "ts", "line_id"), ["device_id"], ["ts", "line_id"], rows_per_chunk)
     s = ordered_scan(s, ["device_id"], ["ts", "line_id"], [last_value("gap_start", F.col("ts"), include_current=False)])
     secs = F.timestamp_diff("SECOND", F.col("gap_start"), F.col("ts"))
     return s.filter(F.col("gap_start").isNotNull() & (secs >= gap_minutes * 60)).select(
@@ -100,14 +101,14 @@ def device_history(samples: DataFrame) -> DataFrame:
 
 
 def latest_status(samples: DataFrame) -> DataFrame:
-    last = F.max(F.struct("ts", "line_id", "soc", "current", "max_temp", "min_temp"))
-    g = samples.groupBy("device_id").agg(
-        F.min("ts").alias("first_ts"), last.alias("_l"), F.count(F.lit(1)).alias("samples")
-    )
-    return g.select(
-        "device_id", "first_ts", F.col("_l.ts").alias("last_ts"), F.col("_l.soc").alias("last_soc"),
-        F.col("_l.current").alias("last_current"), F.col("_l.max_temp").alias("last_max_temp"),
-        F.col("_l.min_temp").alias("last_min_temp"), "samples",
+    """Each device's last sample by (ts, line_id), first time and number of samples."""
+    # One number in the order of (ts, line_id): fixed-width, so the aggregation hashes instead of sorting all samples.
+    place = epoch_seconds(F.col("ts")) * F.lit(Decimal(10**20)) + F.col("line_id")
+    last = samples.withColumn("_place", place.cast("decimal(38,0)")).groupBy("device_id")
+    return last.agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        *[F.max_by(c, "_place").alias(f"last_{c}") for c in ("soc", "current", "max_temp", "min_temp")],
+        F.count(F.lit(1)).alias("samples"),
     )
 
 
@@ -121,16 +122,18 @@ def approx_devices_daily(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def duplicate_samples(samples: DataFrame) -> DataFrame:
     """(device_id, ts) held by two or more samples; needs ``line`` and
-    ``file_path`` carried on the samples."""
+    ``file_path`` carried on the samples.  Distinct values are counted only
+    for repeated keys, which a first, narrow aggregation finds."""
+    repeated = samples.groupBy("device_id", "ts").count().filter("count > 1").select("device_id", "ts")
     return (
-        samples.groupBy("device_id", "ts")
+        samples.join(repeated, ["device_id", "ts"], "left_semi")
+        .groupBy("device_id", "ts")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("line").alias("distinct_lines"),
             F.count_distinct("file_path").alias("files"),
             F.count_distinct(F.struct("current", "soc", "max_temp", "min_temp")).alias("_v"),
         )
-        .filter(F.col("copies") >= 2)
         .select("device_id", "ts", "copies", "distinct_lines", "files", (F.col("_v") == 1).alias("identical"))
     )
 
@@ -149,7 +152,7 @@ def late_flags(samples: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK)
     the device's earlier files) and ``late``."""
     samples = materialize(samples)  # read by the per-file maxima and by the join back
     files = samples.groupBy("device_id", "file_path", "received_at").agg(F.max("ts").alias("_file_max"))
-    files = assign_chunks(files, ["device_id"], "received_at", rows_per_chunk)
+    files = materialize(assign_chunks(files, ["device_id"], ["received_at", "file_path"], rows_per_chunk))
     w = Window.partitionBy("device_id", "_chunk").orderBy("received_at", "file_path")
     # Running maximum in two levels, like ordered_scan: inside a chunk, then a
     # carry of the maximum over earlier chunks.
@@ -194,7 +197,9 @@ def upload_lag(samples: DataFrame) -> DataFrame:
 
 
 def repeated_uploads(lines: DataFrame) -> DataFrame:
-    """Files all of whose lines repeat text that arrived in an earlier file."""
+    """Files all of whose lines repeat text that arrived in an earlier file.
+    Lines are compared by their SHA-256, so their text is not shuffled."""
+    lines = lines.select("file_path", "received_at", "line_no", F.unhex(F.sha2("line", 256)).alias("line"))
     arrival = F.struct("received_at", "file_path")
     first = lines.groupBy("line").agg(F.min(arrival).alias("_first"))
     j = lines.select("file_path", "received_at", "line_no", "line").join(first, "line")

@@ -69,7 +69,7 @@ def _point(*cols: str) -> Column:
 def polarity_runs(samples: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per sample: sign, run_no (1-based per device) and the run's first sample
     (anchor_line_id, anchor_ts, anchor_soc)."""
-    s = assign_chunks(samples.withColumn("sign", sign_of(F.col("current"))), KEY, "ts", rows_per_chunk)
+    s = assign_chunks(samples.withColumn("sign", sign_of(F.col("current"))), KEY, ORDER, rows_per_chunk)
     s = ordered_scan(s, KEY, ORDER, [last_value("prev_sign", F.col("sign"), include_current=False)])
     s = s.withColumn("run_start", F.col("prev_sign").isNull() | (F.col("prev_sign") != F.col("sign")))
     s = ordered_scan(
@@ -104,7 +104,7 @@ def debounce(
     if k < 1:
         raise ValueError("k must be at least 1")
     w = 2 * k + 1
-    s = assign_chunks(samples.withColumn("sign", sign_of(F.col("current"))), KEY, "ts", rows_per_chunk)
+    s = assign_chunks(samples.withColumn("sign", sign_of(F.col("current"))), KEY, ORDER, rows_per_chunk)
 
     pass1 = [
         running_sum("pos", F.lit(1)),
