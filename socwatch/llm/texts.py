@@ -48,13 +48,14 @@ def map_columns(
     return df.select(*picked).mapInArrow(run, schema)
 
 
-def filter_rows(df: DataFrame, column: str, keep: Callable[[list[str]], Sequence[bool]]) -> DataFrame:
-    """The rows of ``df`` whose text in ``column`` (null: empty) passes ``keep``, with all their columns."""
+def filter_rows(df: DataFrame, inputs: Sequence[str], keep: Callable[..., Sequence[bool]]) -> DataFrame:
+    """The rows of ``df`` whose texts in ``inputs`` (null: empty) pass ``keep``, with all their columns."""
     bound_batches(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield batch.filter(pa.array(keep(["" if x is None else x for x in batch[column].to_pylist()]), pa.bool_()))
+                texts = [["" if x is None else x for x in batch[c].to_pylist()] for c in inputs]
+                yield batch.filter(pa.array(keep(*texts), pa.bool_()))
 
     return df.mapInArrow(run, df.schema)

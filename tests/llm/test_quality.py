@@ -1,4 +1,5 @@
 import os
+import random
 import re
 from collections import Counter
 
@@ -40,6 +41,26 @@ def test_good_documents_stay_and_junk_goes(spark, data_dir):
     assert found[found.quality == 0].kept.mean() < 0.1
 
 
+def made_up_text(seed, common, letters, words=300):
+    """Made-up text of a language: a third common words, the others invented from its letters."""
+    chance = random.Random(seed)
+    return " ".join(chance.choice(common) if common and chance.random() < 0.35 else "".join(chance.choices(letters, k=chance.randint(3, 9))) for _ in range(words)) + "."
+
+
+def test_every_language_is_held_against_its_own_words(spark):
+    latin, cyrillic = "abcdefghijklmnoprstuwyz", "абвгдежзиклмнопрстуфхцчшыя"
+    english, polish = "the of and to in is was that for it".split(), "i w na nie się z do jest że to".split()
+    russian, arabic = "и в не на что он я с как это".split(), "في من على أن إلى".split()
+    rows = [(n, made_up_text(n, english, latin), "en") for n in range(100)]
+    rows += [(100 + n, made_up_text(n, polish, latin), "pl") for n in range(40)]
+    rows += [(200 + n, made_up_text(n, russian, cyrillic), "ru") for n in range(3)]  # too few for a reference
+    rows += [(300, made_up_text(1, arabic, "ابتثجحخدذرزسشصضطظعغ"), "ar"), (301, made_up_text(2, polish, latin), None)]
+    rows += [(400, made_up_text(3, [], latin), "en"), (401, made_up_text(4, [], latin), "pl"), (402, made_up_text(5, russian, "0123456789#%"), "ru")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in rules.assess_quality(documents).filter("not kept").collect()} == {400, 401, 402}
+    assert rules.keep_good(documents).count() == len(rows) - 3
+
+
 def test_rules_keep_all_columns(documents, no_documents):
     kept = rules.keep_good(documents)
     assert kept.schema == documents.schema
