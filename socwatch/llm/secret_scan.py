@@ -2,22 +2,24 @@
 
 The field tags tokens as the begin of a secret, inside one or outside.  It
 looks at a token's shape, at the words around it and at the whole file.  Its
-labels come from the fixed patterns, over a bounded sample of documents, so it
-learns what secrets look like and then finds them where no pattern fits, for
-instance after a word that the patterns do not know.
+labels come from the fixed patterns, over a bounded sample of documents, and from
+invented lines, so it learns what secrets look like and then finds them where no
+pattern fits, for instance after a word that the patterns do not know.
 
-Only tokens of sixteen or more characters with a digit can begin a secret, so
-chains cover those and the text around them.
+Chains cover the text around words that announce a secret and around tokens that
+could be one by their shape.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socwatch.llm.texts import map_columns
@@ -27,14 +29,24 @@ _FLAGS = re.ASCII | re.IGNORECASE
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", _FLAGS)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+#: Found in every text with a match of the three, as Spark writes patterns.
+ANY_BASE = rf"(?i:{ASSIGN.pattern[:-2]}{{6}}))|{ACCESS.pattern}|{HEX.pattern}"
 
-LONG = re.compile(r"[\w+/.-]{16,}")
 TOKEN = re.compile(r"[\w+/.-]+|[^\w\s]")
-#: Characters before and after a long token that belong to its chain.
+#: Characters before and after a candidate or an announcing word that belong to its chain.
 AROUND = 48
-#: Words that announce a secret.
-ANNOUNCING = frozenset("password passwd pwd secret token key apikey api_key auth authorization bearer credential credentials private access".split())
+#: Words that announce a secret, on their own or as a part of a name such as DB_PASSWORD.
+ANNOUNCING = frozenset(
+    "password passwd passphrase pwd secret token key apikey auth authorization bearer credential credentials private access"
+    " accesskey accesstoken authtoken clientsecret privatekey secretkey".split()
+)
+_PART = re.compile(r"[^\W_]+")
+_REST = re.compile(r"[\w+/.-]*")
+#: Where a chain can open: an announcing word, a token with a digit, or a long one.
+OPENING = re.compile(rf"(?<![^\W_])(?:{'|'.join(sorted(ANNOUNCING, key=len, reverse=True))})(?![^\W_])|(?<![\w+/.-])(?:[^\W\d]|[+/.-])*+(?:\d[\w+/.-]*|(?<=[\w+/.-]{{16}}))", re.IGNORECASE)
 OUTSIDE, BEGIN, INSIDE = range(3)
+#: Tokens of a piece that the field learns from, and tokens that are decoded at once.
+LESSON, DECODED = 32, 100_000
 
 
 class Secret(NamedTuple):
@@ -64,12 +76,26 @@ def base_secrets(text: str) -> list[Secret]:
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
+def announces(token: str) -> bool:
+    return any(part in ANNOUNCING for part in _PART.findall(token.lower()))
+
+
+def could_be_secret(token: str) -> bool:
+    """Letters with digits from six characters on; from sixteen on, also digits alone or small letters with capitals among them."""
+    if any(map(token.__contains__, string.digits)):
+        return len(token) >= 16 or len(token) >= 6 and any(map(str.isalpha, token))
+    return len(token) >= 16 and not token[1:].islower() and not token.isupper()
+
+
 def chains(text: str) -> list[list[tuple[int, int]]]:
-    """Tokens (start, end) around each long token with a digit; close ones share a chain."""
+    """Tokens (start, end) around each announcing word and each token that could be a secret; close ones share a chain."""
     spans: list[list[int]] = []
-    for m in LONG.finditer(text):
-        if any(map(m[0].__contains__, "0123456789")):
+    for m in OPENING.finditer(text):
+        if could_be_secret(m[0]) or announces(m[0]):
             start, end = max(0, m.start() - AROUND), m.end() + AROUND
+            if spans and end <= spans[-1][1]:
+                continue
+            end = _REST.match(text, min(end, len(text))).end()  # a token is not cut
             if spans and start <= spans[-1][1]:
                 spans[-1][1] = end
             else:
@@ -83,18 +109,18 @@ def _shape(token: str) -> list[bool]:
     return [
         n < 4, 4 <= n < 12, 12 <= n < 16, 16 <= n < 24, 24 <= n < 40, n >= 40,
         digits == 0, 0 < digits < 0.2 * n, 0.2 * n <= digits < n, digits == n, changes >= 0.2 * n,
-        token.islower(), token.isupper(), any(map(str.islower, token)) and any(map(str.isupper, token)),
+        token.islower(), token.isupper(), token.istitle(), any(map(str.islower, token)) and any(map(str.isupper, token)),
         set(token.lower()) <= set("0123456789abcdef"), len(set(token)) >= min(10, n), "." in token, "-" in token, "/" in token or "+" in token,
     ]
 
 
-FEATURES = 31
+FEATURES = 32
 
 
 def features(text: str, chain: list[tuple[int, int]], many: bool, assigns: bool) -> list[int]:
     """For each token of a chain, its FEATURES as the bits of a number."""
     tokens = [text[a:b] for a, b in chain]
-    announced = [t.lower() in ANNOUNCING for t in tokens]
+    announced = [announces(t) for t in tokens]
     made = []
     for k, token in enumerate(tokens):
         before, after = tokens[k - 1] if k else "", tokens[k + 1] if k + 1 < len(tokens) else ""
@@ -120,6 +146,59 @@ def _tags(base: list[Secret], chain: list[tuple[int, int]]) -> list[int]:
     return tags
 
 
+def _lessons(text: str, base: list[Secret], chain: list[tuple[int, int]], codes: list[int]) -> list[dict]:
+    """A chain in pieces of LESSON tokens with their tags.
+
+    Left out are pieces in which a likely secret follows an announcing word but
+    no fixed pattern matches it: they would teach that it is none.
+    """
+    tags, tokens = _tags(base, chain), [text[a:b] for a, b in chain]
+    made = []
+    for k in range(0, len(chain), LESSON):
+        while k < len(tags) and tags[k] == INSIDE:  # begun in the piece before
+            k += 1
+        part = range(k, min(k + LESSON, len(chain)))
+        unclear = any(tags[i] == OUTSIDE and could_be_secret(tokens[i]) and any(map(announces, tokens[max(0, i - 4) : i])) for i in part)
+        if part and not unclear:
+            made.append({"codes": codes[k : part.stop], "tags": tags[k : part.stop]})
+    return made
+
+
+def invented_lessons(count: int = 1500) -> tuple[list[list[int]], list[list[int]]]:
+    """Codes and tags of invented lines, two in three with a random secret: no sample need hold every kind of secret."""
+    chance = random.Random(5)
+    names = ["password", "pwd", "DB_PASSWORD", "passphrase", "secret", "client_secret", "auth_token", "token", "api_key", "private_key", "credentials", "access_key"]
+    forms = ['{} = "{}"', "{} = '{}'", "{}={}", "{}: {}", '"{}": "{}"', "{} {}", "{}: Bearer {}"]
+    harmless = ["{} = None", "{} = get_value(request)", "{}: required", "the {} is needed to log in", "a {} of eight characters", "{} = settings.value", "no {} for this room", "{} = \"\"", "{}: string", "{} to the internationalization", "see https://example.org/a1/page2/index.html for the {}", "{} of the A320neo", "private access to Aufmerksamkeitsspanne"]
+    plain = ["version v2.10.3", "on 2019-04-17", "about 1500km", "page 12b of 40", "see docs/install/linux.md", "README.md", "10.0.0.12", "number 4929184750172634", "a 1080p screen", "the A320neo", "an x86_64 build", "of H2SO4aq", "https://example.org/b2/c3/list.html", "at www.example4.com/news", "in MacKenzieMcDonaldville"]
+
+    def drawn(letters: str, least: int, most: int) -> str:
+        return "".join(chance.choices(letters, k=chance.randint(least, most)))
+
+    def words() -> str:
+        return " ".join(drawn(string.ascii_lowercase, 2, 10) for _ in range(chance.randint(0, 6)))
+
+    codes, tags = [], []
+    for n in range(count):
+        before, after, value = words(), words(), None
+        if n % 3:
+            value = chance.choice([
+                drawn(string.ascii_letters, 4, 9) + drawn(string.digits, 1, 3) + drawn(string.ascii_letters, 1, 4) + drawn(string.digits, 1, 2),
+                drawn(string.ascii_letters + string.digits, 16, 44), drawn(string.ascii_letters, 12, 44), drawn(string.ascii_lowercase, 16, 40), drawn("0123456789abcdef", 24, 64),
+            ])
+            form = chance.choice(forms)
+            name = "Authorization" if "Bearer" in form else "Bearer" if form == "{} {}" else chance.choice(names)
+            line = form.format(name, value)
+        else:
+            line = chance.choice(harmless).format(chance.choice(names)) if n % 2 else chance.choice(plain)
+        text = f"{before} {line} {after}"
+        at = text.index(value) if value else -1
+        chain = [m.span() for m in TOKEN.finditer(text)]
+        codes.append(features(text, chain, False, n % 2 == 0))
+        tags.append([BEGIN if a == at else OUTSIDE for a, _ in chain])
+    return codes, tags
+
+
 def _padded(sequences: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """Sequences as rows of one array, and which of its places are filled."""
     sizes = np.array([len(s) for s in sequences])
@@ -173,11 +252,22 @@ class Field:
         return self
 
     def decode(self, sequences: list[list[int]]) -> list[list[int]]:
-        """The likeliest tags of each sequence (Viterbi)."""
-        if not sequences:
-            return []
+        """The likeliest tags of each sequence; those of like length are decoded together, so a long one does not pad all others."""
+        order = sorted(range(len(sequences)), key=lambda k: len(sequences[k]))
+        tags: list[list[int]] = [[] for _ in sequences]
+        while order:
+            some = [order.pop()]
+            room = DECODED // max(1, len(sequences[some[0]])) - 1
+            while order and len(some) <= room:
+                some.append(order.pop())
+            for k, own in zip(some, self._decode([sequences[k] for k in some]), strict=True):
+                tags[k] = own
+        return tags
+
+    def _decode(self, sequences: list[list[int]]) -> list[list[int]]:
+        """Viterbi's algorithm on sequences, the longest of which has a token or more."""
         codes, filled = _padded(sequences)
-        scores, moves = _unpacked(codes) @ self.state, self.step + self.allowed
+        scores, moves = sum(((codes >> k) & 1)[..., None] * self.state[k] for k in range(FEATURES)), self.step + self.allowed
         best, came = scores[:, 0] + np.array([0, 0, -1e9]), []
         for t in range(1, codes.shape[1]):
             ways = best[:, :, None] + moves
@@ -190,20 +280,33 @@ class Field:
 
 
 def learn_field(documents: DataFrame, how: Learning = Learning()) -> Field:
-    """Fit a field to the fixed patterns' matches in at most ``how.documents`` documents, chosen by a hash of the id."""
-    chosen = documents.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(how.documents)
+    """Fit a field to invented lines and to the fixed patterns' matches in at most ``how.documents`` documents.
+
+    Half of the documents are drawn from those with a match, which may be rare,
+    and half from all, by a hash of the id.  Pieces of text with and without a
+    secret are bounded in the same way.
+    """
+    half = how.documents // 2
+
+    def drawn(some: DataFrame) -> DataFrame:
+        return some.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(half)
+
+    chosen = drawn(documents).union(drawn(documents.filter(F.col("text").rlike(ANY_BASE)))).distinct()
 
     def examples(texts: list[str]) -> list[list]:
         made = []
         for text in texts:
             base, found, codes = _prepared(text)
-            made.append([{"codes": c, "tags": _tags(base, chain)} for c, chain in zip(codes, found, strict=True)])
+            made.append([lesson for own, chain in zip(codes, found, strict=True) for lesson in _lessons(text, base, chain, own)])
         return [made]
 
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # how.documents ids at most
     rows = map_columns(sample, ["text"], "chains array<struct<codes:array<long>, tags:array<int>>>", examples, keep=["doc_id"])
-    found = rows.select("doc_id", F.inline("chains")).orderBy(F.xxhash64("doc_id"), "codes", "tags").limit(how.documents).collect()
-    return Field().fit([row["codes"] for row in found], [row["tags"] for row in found], how)
+    pieces = rows.select("doc_id", F.inline("chains")).withColumn("shows", F.array_contains("tags", BEGIN))
+    place = F.row_number().over(Window.partitionBy("shows").orderBy(F.xxhash64("doc_id"), "codes", "tags"))
+    found = pieces.withColumn("place", place).filter(F.col("place") <= half).orderBy("shows", "place").select("codes", "tags").collect()
+    codes, tags = invented_lessons()
+    return Field().fit([row["codes"] for row in found] + codes, [row["tags"] for row in found] + tags, how)
 
 
 def find_secrets(texts: list[str], field: Field) -> list[list[Secret]]:
