@@ -129,15 +129,18 @@ def _key(source: Column) -> Column:
 def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), seed: int = SEED) -> DataFrame:
     """The mix itself: a row for each time a text is taken, with the columns of ``documents``.
 
-    Where the mix ends within a text, the last row holds its first words, and
-    n_chars follows.
+    Texts stay whole.  Where the mix ends within texts of a source, one a shard at
+    most, those of which it takes the largest part are taken whole, as long as
+    that brings the source nearer to the words it should have, and the others not.
     """
-    taken = mix(documents.withColumns({f"_own_{c}": F.col(c) for c in ADDED if c in documents.columns}), weights, seed)
-    times = F.ceil(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    rows = taken.filter("taken > 0").withColumn("_time", F.explode(F.sequence(F.lit(1), times)))
-    part = F.when(F.col("_time") * F.col("size") > F.col("taken"), (F.col("taken") % F.col("size")).cast("int"))
-    begun = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(rf"([\x20\x09-\x0D]*{WORD_PATTERN})"), F.lit(1)), F.lit(1), part), "")
-    rows = rows.withColumn("text", F.when(part.isNull(), F.col("text")).otherwise(begun))
-    if "n_chars" in documents.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    own = documents.withColumns({f"_own_{c}": F.col(c) for c in ADDED if c in documents.columns})
+    taken = mix(own, weights, seed).filter("taken > 0").withColumn("_part", F.col("taken") % F.col("size"))
+    ended = F.col("_part") > 0
+    # whole texts need no comparing, so each is a group of its own
+    ends = Window.partitionBy(_key(F.col("source")), ended, F.when(~ended, F.xxhash64("doc_id")))
+    in_order = ends.orderBy(F.desc(F.col("_part") / F.col("size")), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    nearer = F.sum("size").over(in_order) - F.col("size") / 2 <= F.sum("_part").over(ends)
+    times = (F.floor(F.col("taken") / F.col("size")) + (ended & F.col("_nearer")).cast("long")).cast("int")
+    rows = taken.withColumn("_nearer", nearer).withColumn("_times", times).filter("_times > 0")
+    rows = rows.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     return rows.select(*(F.col(f"_own_{c}" if c in ADDED else c).alias(c) for c in documents.columns))

@@ -1,4 +1,5 @@
 import heapq
+import re
 from collections import defaultdict
 
 import pytest
@@ -52,12 +53,19 @@ def test_mix_comes_near_its_targets_and_repeats(documents):
     assert sorted(map(repr, first.select(columns).collect())) == sorted(map(repr, again.select(columns).collect()))
 
 
-def test_mixed_texts_hold_the_words_taken(documents, no_documents):
-    taken = mixing.mix(documents).agg(F.sum("taken")).first()[0]
+def test_mixed_texts_are_whole_and_come_near_the_words_taken(documents, no_documents):
     mixed = mixing.mixed_documents(documents)
     assert mixed.columns == documents.columns
-    words = F.sum(F.regexp_count("text", F.lit(mixing.WORD_PATTERN)))
-    assert mixed.agg(words).first()[0] == taken
+    rows = mixed.collect()
+    assert {(r["doc_id"], r["text"]) for r in rows} <= {(r["doc_id"], r["text"]) for r in documents.collect()}
+    words, taken, half = defaultdict(int), defaultdict(int), defaultdict(int)
+    for r in rows:
+        words[r["source"]] += len(re.findall(mixing.WORD_PATTERN, r["text"]))
+    for r in mixing.mix(documents).select("source", "size", "taken").collect():
+        taken[r["source"]] += r["taken"]
+        if r["size"] and r["taken"] % r["size"]:
+            half[r["source"]] = max(half[r["source"]], r["size"] / 2)
+    assert any(half.values()) and all(abs(words[s] - taken[s]) <= half[s] for s in taken)
     assert mixed.filter("length(text) != n_chars").count() == 0
     assert mixed.filter("size is not null and size != 'x'").count() == 0
     assert mixing.mixed_documents(no_documents).count() == 0
