@@ -1,9 +1,9 @@
 """Join of documents whose sets of word five-grams are alike (Jaccard similarity of 0.8 or more).
 
-Candidates come from a MinHash LSH forest.  A signature is cut into one path
-per tree, and texts that share the beginning of a path in some tree are
-candidates.  Paths are compared at full length first and shortened until a
-pair at the threshold is found with the wanted chance.  Candidates are
+Candidates come from MinHash signatures in bands of fixed length: one path per
+tree, of which only the beginning counts, and texts that share it in some tree
+are candidates.  The beginning is the longest with which a pair at the threshold
+is found with the wanted chance, whatever the data.  Candidates are
 gathered to clusters, and within a cluster every pair of texts is compared
 exactly, in blocks of bounded size.  Equal texts are compared once.
 """
