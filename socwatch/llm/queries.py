@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socwatch.llm import license_scan, mixing, near_duplicates, packing, quality_rules, quality_trees, repeated_passages, secret_scan
+from socwatch.llm import contamination, license_scan, mixing, near_duplicates, packing, phrases, quality_rules, quality_trees, repeated_passages, secret_scan, token_alignment
 from socwatch.runtime import read_table
 
 
@@ -73,3 +73,21 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that start earlier in the corpus."""
     left = repeated_passages.remove_repeats(read_table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), vocabulary_file(), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that stand in passages of benchmark items, and which items."""
+    found = contamination.find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    listed = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(listed, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
