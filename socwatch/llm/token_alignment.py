@@ -23,9 +23,10 @@ import base64
 import hashlib
 import pickle
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache, reduce
-from itertools import accumulate, chain
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -42,7 +43,7 @@ from socwatch.llm.texts import bound_batches, map_columns
 from socwatch.runtime import materialize
 
 CHUNK = 1 << 16
-PORTION = 1 << 24
+PORTION = 1 << 23
 #: Fragments that one task joins at each level of the tree.
 FAN = 8
 #: Neither tokenizer has a token that goes on from another character into white space (bytes) or a space (pieces).
@@ -235,26 +236,28 @@ def align_units(t: Tokenizers, units: list[str]) -> Units:
     return Units(sizes, [b"".join(names[i:j]) for i, j in zip(at, at[1:], strict=False)], links, np.array(spelled, dtype=bool))
 
 
-def _of_texts(t: Tokenizers, texts: list[str]) -> tuple[Units, list[list[int]]]:
+def _of_texts(t: Tokenizers, texts: list[str]) -> tuple[Units, list[np.ndarray]]:
     """The distinct words of all texts, aligned once, and the numbers of each text's words."""
-    listed = [words_of(x) for x in texts]
-    known = dict.fromkeys(chain.from_iterable(listed), 0)
+    known: defaultdict[str, int] = defaultdict()
+    known.default_factory = known.__len__
+    listed = [np.array([known[w] for w in words_of(x)], dtype=np.int32) for x in texts]
     # A word at the end of a text may end in white space, which could join the next word's.
     words = sorted(known, key=lambda w: w[-1].isspace())
-    known.update(zip(words, range(len(words)), strict=True))
+    place = np.zeros(len(words), dtype=np.int32)
+    place[list(map(known.__getitem__, words))] = np.arange(len(words))
     even = next((k for k, w in enumerate(words) if w[-1].isspace()), len(words))
     parts = [align_units(t, own) for own in (words[:even], *([w] for w in words[even:])) if own] or [align_units(t, [])]
     sizes, all_texts, links, same = zip(*parts, strict=True)
     units = Units(np.concatenate(sizes, axis=1), [x for own in all_texts for x in own], np.concatenate(links), np.concatenate(same))
-    return units, [list(map(known.__getitem__, own)) for own in listed]
+    return units, [place[own] for own in listed]
 
 
-def _of_fragments(t: Tokenizers, fragments: list[bytes]) -> tuple[Units, list[list[int]]]:
+def _of_fragments(t: Tokenizers, fragments: list[bytes]) -> tuple[Units, list[np.ndarray]]:
     """Every whole text as one unit."""
     found = list(map(pickle.loads, fragments))
     groups = [t.close(own.prefix).then(own.closed) if own.same else NO_GROUPS for own in found]
     sizes = np.array([(*own.sizes, g.count) if own.same else (0, 0, 0) for own, g in zip(found, groups, strict=True)]).T.reshape(3, -1)
-    return Units(sizes, [g.text for g in groups], np.concatenate([g.links for g in groups]), np.array([own.same for own in found])), [[k] for k in range(len(found))]
+    return Units(sizes, [g.text for g in groups], np.concatenate([g.links for g in groups]), np.array([own.same for own in found])), list(np.arange(len(found)).reshape(-1, 1))
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -267,15 +270,15 @@ def _unpacked(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
 
 
-def _portion(ids: pa.Array, units: Units, texts: list[list[int]], number: int, schema: pa.Schema) -> pa.RecordBatch:
+def _portion(ids: pa.Array, units: Units, texts: list[np.ndarray], number: int, schema: pa.Schema) -> pa.RecordBatch:
     """A row with the documents of a portion, the distinct pairs linked in it, and which pairs each unit links."""
     n_links = units.sizes[0] + units.sizes[1] - units.sizes[2]
     aligned = []
     for own in texts:
-        own = own if units.same[own].all() else []
+        own = own if units.same[own].all() else own[:0]
         a, b, groups = units.sizes[:, own].sum(axis=1).tolist()
-        aligned.append((len(own), a, b, groups, a + b - groups, _digest(b"".join(map(units.texts.__getitem__, own)))))
-    places = np.array([k for own, (n, *_) in zip(texts, aligned, strict=True) for k in own[:n]], dtype=np.int64)
+        aligned.append((len(own), a, b, groups, a + b - groups, _digest(b"".join(map(units.texts.__getitem__, own.tolist())))))
+    places = np.concatenate([own[:n] for own, (n, *_) in zip(texts, aligned, strict=True)])
     pairs, place = np.unique(units.links, return_inverse=True)
     uses = np.repeat(np.bincount(places, minlength=len(n_links)), n_links)
     times = np.bincount(place, weights=uses, minlength=len(pairs)).astype(np.int64)
@@ -291,7 +294,7 @@ def _portion(ids: pa.Array, units: Units, texts: list[list[int]], number: int, s
     return pa.RecordBatch.from_arrays([*made, row(pa.array(pairs), "pairs"), row(pa.array(times), "times")], schema=schema)
 
 
-def _portions(rows: DataFrame, read: Callable[[Tokenizers, list], tuple[Units, list[list[int]]]], files: tuple[str, str]) -> DataFrame:
+def _portions(rows: DataFrame, read: Callable[[Tokenizers, list], tuple[Units, list[np.ndarray]]], files: tuple[str, str]) -> DataFrame:
     """Portions of ``rows`` (doc_id, and a text or whole fragment to ``read``)."""
     bound_batches(rows.sparkSession)
     aligned = ", ".join(["doc_id:" + rows.schema["doc_id"].dataType.simpleString(), "n_units:long", *(c.replace(" ", ":") for c in ALIGNED.split(", "))])
