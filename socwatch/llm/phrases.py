@@ -10,14 +10,15 @@
    phrases that this adds.  It ends when nothing frequent is left on the border.
 4. A last pass spells out the frequent phrases and counts them by their text.
 
-Phrases are counted by 64-bit hashes that include the language, first within a
-task, then across tasks.  The proposed set travels as a bitmap of a fixed size: a
+Phrases are counted by 62-bit hashes that include the language, and two bits for
+their length, first within a task, then across tasks.  The proposed set travels as a bitmap of bounded size: a
 false member costs a count, never a result.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -33,10 +34,13 @@ from socwatch.runtime import materialize
 
 LONGEST = 4
 SAMPLE = 0.1
-#: The bitmap has 2 ** BITS places (16 MB).
-BITS = 27
+#: A bitmap has at least PLACES places for each member, but never more than 2 ** MOST_BITS (16 MB).
+PLACES = 16
+MOST_BITS = 27
 #: Phrases that a task gathers before it counts and sends them.
 GATHERED = 1 << 22
+#: Different phrases that a task spells out before it sends them.
+SPELLED = 1 << 18
 BREAKS = byte_table(".,;:!?\n\v\f\r")
 BETWEEN = BREAKS | byte_table(" \t")
 UNKNOWN = "und"
@@ -75,6 +79,7 @@ class Words:
                 codes = self.hashes[at]
                 for k in range(1, size):
                     codes = mixed(codes * np.uint64(3) + self.hashes[at + k])
+            codes = codes & ~np.uint64(LONGEST - 1) | np.uint64(size - 1)
             new = ~(inside[1][at] & inside[1][at + 1]) if before is not None else slice(None)
             if size > 1 or before is None:
                 yield size, at[new], codes[new]
@@ -87,17 +92,18 @@ def contains(bitmap: np.ndarray | None, codes: np.ndarray) -> np.ndarray:
     """Which codes are in the bitmap (None: all)."""
     if bitmap is None:
         return np.ones(len(codes), dtype=bool)
-    slots = codes >> np.uint64(64 - BITS)
+    slots = codes >> np.uint64(65 - (8 * len(bitmap)).bit_length())
     return (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def _bitmap(codes: DataFrame) -> Broadcast:
-    """All ``code`` as a bitmap of 2 ** BITS places, whatever their number."""
-    slot = F.shiftrightunsigned("code", 64 - BITS) + 1
-    parts = codes.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    bitmap = np.zeros(1 << (BITS - 3), dtype=np.uint8)
-    for part, bits in parts.collect():
-        bitmap[(part - 1) * len(bits) : part * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
+    """All ``code`` as a bitmap; a code's highest bits are its place."""
+    bits = min(MOST_BITS, max(15, (PLACES * codes.count()).bit_length()))
+    slot = F.shiftrightunsigned("code", 64 - bits) + 1
+    parts = codes.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("marks"))
+    bitmap = np.zeros(1 << (bits - 3), dtype=np.uint8)
+    for part, marks in parts.collect():
+        bitmap[(part - 1) * len(marks) : part * len(marks)] = np.frombuffer(marks, dtype=np.uint8)
     return codes.sparkSession.sparkContext.broadcast(bitmap)
 
 
@@ -136,16 +142,31 @@ def _count(texts: DataFrame, known: Broadcast | None, before: Broadcast | None)
 def _spell(texts: DataFrame, frequent: Broadcast) -> DataFrame:
     """lang, size, phrase and count of all phrases in ``frequent``; size 0 stands for all words of the language."""
 
+    def sent(spelled: dict[int, tuple[str, int, str]], counts: Counter) -> pa.RecordBatch:
+        columns = [*zip(*map(spelled.__getitem__, counts), strict=True), counts.values()]
+        types = pa.string(), pa.int32(), pa.string(), pa.int64()
+        return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], ["lang", "size", "phrase", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A phrase is spelled once for many batches.
+        spelled, counts = {}, Counter()
         for words, languages in _batches(batches):
-            rows = [(languages[k], 0, "", n) for k, n in enumerate(np.bincount(words.text, minlength=len(languages)).tolist())]
+            for lang, n in zip(languages, np.bincount(words.text, minlength=len(languages)).tolist(), strict=True):
+                spelled[lang] = lang, 0, ""
+                counts[lang] += n
             for size, at, codes in words.phrases(frequent.value, None):
                 own = contains(frequent.value, codes)
-                _, first, counts = np.unique(codes[own], return_index=True, return_counts=True)
-                for k, n in zip(at[own][first].tolist(), counts.tolist(), strict=True):
-                    spelled = b" ".join(words.data[a:b] for a, b in zip(words.starts[k : k + size].tolist(), words.ends[k : k + size].tolist(), strict=True))
-                    rows.append((languages[words.text[k]], size, spelled.decode(), n))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.string(), pa.int32(), pa.string(), pa.int64()), strict=True)], ["lang", "size", "phrase", "n"])
+                found, first, times = np.unique(codes[own], return_index=True, return_counts=True)
+                for code, k, n in zip(found.tolist(), at[own][first].tolist(), times.tolist(), strict=True):
+                    if code not in spelled:
+                        text = b" ".join(words.data[a:b] for a, b in zip(words.starts[k : k + size].tolist(), words.ends[k : k + size].tolist(), strict=True))
+                        spelled[code] = languages[words.text[k]], size, text.decode()
+                    counts[code] += n
+            if len(spelled) > SPELLED:
+                yield sent(spelled, counts)
+                spelled, counts = {}, Counter()
+        if spelled:
+            yield sent(spelled, counts)
 
     return texts.mapInArrow(run, "lang string, size int, phrase string, n long").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
 
@@ -159,21 +180,22 @@ def frequent_phrases(documents: DataFrame, least: int, sample: float = SAMPLE, s
     bound_batches(documents.sparkSession)
     texts = documents.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
     # Half of the expected count is the margin for phrases that the sample holds by chance less often.
-    proposed = _count(texts.sample(sample, seed), None, None).filter(F.col("n") >= max(2, int(least * sample / 2)))
-    known, before, frequent = _bitmap(proposed), None, None
+    sampled = _count(texts.sample(sample, seed), None, None).filter(F.col("n") >= max(2, int(least * sample / 2)))
+    proposed = materialize(sampled.select("code"))
+    frequent, known, before = proposed.limit(0), _bitmap(proposed), None
     while True:
-        found = materialize(_count(texts, known, before).filter(F.col("n") >= least))
-        frequent = found if frequent is None else materialize(frequent.union(found))
-        bitmap = known.value
+        found = materialize(_count(texts, known, before).filter(F.col("n") >= least).select("code"))
+        frequent = frequent.union(found)
 
         def missed(batches: Iterator[pa.RecordBatch], known: Broadcast = known) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array(~contains(known.value, batch["code"].to_numpy().view(np.uint64))))
+                codes = batch["code"].to_numpy().view(np.uint64)
+                # The longest phrases have no longer ones to count.
+                yield batch.filter(pa.array(~contains(known.value, codes) & (codes % np.uint64(LONGEST) != LONGEST - 1)))
 
         if found.mapInArrow(missed, found.schema).isEmpty():
             break
-        before, known = known, _bitmap(frequent)
-        known = documents.sparkSession.sparkContext.broadcast(known.value | bitmap)
+        before, known = known, _bitmap(proposed.union(frequent))
     return materialize(_spell(texts, _bitmap(frequent)).filter((F.col("n") >= least) | (F.col("size") == 0)))
 
 

@@ -43,7 +43,7 @@ from socwatch.llm.texts import bound_batches, map_columns
 from socwatch.runtime import materialize
 
 CHUNK = 1 << 16
-PORTION = 1 << 23
+PORTION = 6 << 20
 #: Fragments that one task joins at each level of the tree.
 FAN = 8
 #: Neither tokenizer has a token that goes on from another character into white space (bytes) or a space (pieces).
