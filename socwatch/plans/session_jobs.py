@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socwatch.operators import cells, reports
+from socwatch.operators import cells, charging, reports
 from socwatch.operators import sessions as sx
 from socwatch.plans.common import lines, output_dir, rows_per_chunk, samples
 from socwatch.plans.telemetry_jobs import preview
@@ -217,3 +217,13 @@ def soc_rates(sessions_df: DataFrame) -> DataFrame:
 def device_soc_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Charge and discharge speed per device, from the streaming-rule sessions."""
     return soc_rates(stream_rule_sessions(spark, tables_dir))
+
+
+def fleet_charging_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many devices charge at the same time, to plan chargers and grid load."""
+    return charging.charging_load(stream_rule_sessions(spark, tables_dir), rows_per_chunk(spark))
+
+
+def pack_capacity_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable battery capacity per device, to find ageing packs."""
+    return charging.pack_capacity(samples(spark, tables_dir), stream_rule_sessions(spark, tables_dir), rows_per_chunk(spark))
