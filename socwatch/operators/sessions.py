@@ -173,83 +173,9 @@ def sessions(
     :data:`SESSION_COLUMNS` plus ``resume_ts`` (first sample after a parking
     gap, null unless closed by a gap).  ``gap_minutes=None`` is the batch rule (k=4 by
     default); ``k=5, gap_minutes=30`` is the streaming rule."""
-    d = debounce(samples, k, gap_minutes, rows_per_chunk)
+    from socwatch.operators.session_engine import fold_series
 
-    # Backward pass: does a transition lie ahead in this run, and is the next
-    # +1 sample a gap start (then this sample sits after the gap's end).
-    d = ordered_scan(
-        d, KEY, ORDER,
-        [
-            last_value("next_trans_run", F.when(F.col("transition"), F.col("run_no"))),
-            last_value("next_pos_gap", F.when(F.col("sign") > 0, F.col("gap_start")), include_current=False),
-        ],
-        descending=True,
-    )
-    start = (F.col("run_start") & (F.col("next_trans_run") == F.col("run_no"))) | F.col("gap_start")
-    d = d.withColumn("is_start", F.coalesce(start, F.lit(False))).withColumn(
-        "excluded", (F.col("sign") < 0) & F.coalesce(F.col("next_pos_gap"), F.lit(False))
-    )
-    d = ordered_scan(d, KEY, ORDER, [running_sum("session_no", F.col("is_start").cast("long"))])
-    rows = d.filter(F.col("session_no") > 0)
-
-    # One row per session: partial (map-side) aggregation keeps a long
-    # session of a hot device from gathering in one place.  Rows are ordered
-    # by ``pos`` (the sample's ordinal within its device), so first/last
-    # values are min_by/max_by over a long and the aggregation is hash-based.
-    kept = ~F.col("excluded")
-    pos, pos_plus = F.col("pos"), F.when(F.col("sign") > 0, F.col("pos"))
-
-    def first(c: str):
-        return F.min_by(c, pos).alias(f"f_{c}")
-
-    per = rows.groupBy("device_id", "session_no").agg(
-        *[first(c) for c in ("ts", "line_id", "soc", "sign", "gap_start", "max_temp", "min_temp")],
-        *[F.max_by(c, pos).alias(f"l_{c}") for c in ("ts", "line_id", "soc")],
-        *[F.max_by(c, pos_plus).alias(f"p_{c}") for c in ("ts", "line_id", "soc")],
-        F.max(F.when(kept, F.col("max_temp"))).alias("hi"),
-        F.min(F.when(kept, F.col("min_temp"))).alias("lo"),
-    )
-    per = per.select(
-        "device_id", "session_no", "hi", "lo",
-        F.struct(*[F.col(f"f_{c}").alias(c) for c in ("ts", "line_id", "soc", "sign", "gap_start", "max_temp", "min_temp")]).alias("first"),
-        F.struct(*[F.col(f"l_{c}").alias(c) for c in ("ts", "line_id", "soc")]).alias("last"),
-        F.when(F.col("p_line_id").isNotNull(), F.struct(*[F.col(f"p_{c}").alias(c) for c in ("ts", "line_id", "soc")])).alias("last_pos"),
-    )
-    # One row per session, read by both sides of the next-session join.
-    per = materialize(per)
-    nxt = per.select(
-        "device_id",
-        (F.col("session_no") - 1).alias("session_no"),
-        F.col("first").alias("next"),
-    )
-    j = per.join(nxt, ["device_id", "session_no"], "left")
-    closed_by = (
-        F.when(F.col("next").isNull(), F.lit("end_of_data"))
-        .when(F.col("next.gap_start"), F.lit("gap"))
-        .otherwise(F.lit("flip"))
-    )
-    j = j.withColumn("closed_by", closed_by)
-    end = (
-        F.when(F.col("closed_by") == "flip", _point("next.ts", "next.line_id", "next.soc"))
-        .when(F.col("closed_by") == "gap", F.col("last_pos"))
-        .otherwise(F.col("last"))
-    )
-    flip = F.col("closed_by") == "flip"
-    return j.select(
-        "device_id",
-        F.when(F.col("first.sign") < 0, F.lit("charge")).otherwise(F.lit("discharge")).alias("type"),
-        F.col("first.line_id").alias("start_line_id"),
-        F.col("first.ts").alias("start_ts"),
-        end.getField("line_id").alias("end_line_id"),
-        end.getField("ts").alias("end_ts"),
-        F.col("first.soc").alias("start_soc"),
-        end.getField("soc").alias("end_soc"),
-        F.when(F.col("closed_by") == "gap", F.col("next.soc")).alias("resume_soc"),
-        F.when(F.col("closed_by") == "gap", F.col("next.ts")).alias("resume_ts"),
-        F.when(flip, F.greatest("hi", "next.max_temp")).otherwise(F.col("hi")).alias("max_temp"),
-        F.when(flip, F.least("lo", "next.min_temp")).otherwise(F.col("lo")).alias("min_temp"),
-        "closed_by",
-    )
+    return fold_series(samples, k, gap_minutes, rows_per_chunk).sessions
 
 
 def mode_transitions(samples: DataFrame, k: int = BATCH_K, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
