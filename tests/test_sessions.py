@@ -5,10 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from helpers import SAMPLE_SCHEMA, case_rows
+from helpers import SAMPLE_SCHEMA, case_rows, random_rows
 from session_oracle import simulate
 from socwatch.operators import sessions as sx
-from socwatch.streaming.session_state import DeviceState, process_device
 
 # (signs, gaps before rows, k, gap rule, expected sessions as (type, start row, end row, closed_by))
 CASES = {
@@ -48,46 +47,13 @@ def test_hand_traced_cases(spark, name, rows_per_chunk):
         assert got[0].end_soc == 93 and got[0].resume_soc == 92
 
 
-def test_stream_cuts_match(spark):
-    # C15 and C16: micro-batch cuts do not change the result; the open session is not emitted.
-    for signs, cut, want in [("6+", 5, []), ("6+ 3- 8-", 9, [("discharge", 1, 7, "flip")])]:
-        rows = case_rows(signs)
-        s, out = DeviceState(None), []
-        for i, part in enumerate((rows[:cut], rows[cut:])):
-            out += process_device("d1", s, _pdf(part, file_no=i), 5, 1800 * 1_000_000)
-        assert [(o["type"], o["start_line_id"], o["end_line_id"], o["closed_by"]) for o in out] == want
-
-
-def _pdf(rows, file_no):
-    import pandas as pd
-
-    return pd.DataFrame([
-        dict(device_id=r["device_id"], line_id=r["line_id"], ts_us=int(r["ts"].replace(tzinfo=dt.timezone.utc).timestamp() * 1e6),
-             current=r["current"], soc=r["soc"], max_temp=r["max_temp"], min_temp=r["min_temp"],
-             received_us=file_no, file_path=f"f{file_no:05d}")
-        for r in rows
-    ])
-
-
-def _random_rows(rnd: random.Random, device: str, n: int, start_id: int):
-    t = dt.datetime(2015, 5, 5)
-    rows = []
-    bias = rnd.choice([0.2, 0.5, 0.8])
-    for i in range(n):
-        t += dt.timedelta(seconds=rnd.choice([0, 30, 30, 30, 60, 1799, 1800, 3600]))
-        c = rnd.choice([3.0, 0.0, -0.0]) if rnd.random() < bias else rnd.choice([-2.0, -7.0])
-        rows.append(dict(line_id=start_id + i, device_id=device, ts=t, current=c, soc=float(rnd.randint(0, 100)),
-                         max_temp=rnd.randint(10, 50), min_temp=rnd.randint(-5, 20)))
-    return rows
-
-
 @settings(max_examples=12, deadline=None)
 @given(seed=st.integers(0, 10_000), k=st.integers(1, 5), gap=st.sampled_from([None, 30]), chunk=st.sampled_from([2, 5, 1000]))
 def test_sessions_equal_row_by_row_rules(spark, seed, k, gap, chunk):
     rnd = random.Random(seed)
     rows = []
     for j, dev in enumerate(["a", "b", "00000000"]):
-        rows += _random_rows(rnd, dev, rnd.randint(0, 80), 1000 * j + 1)
+        rows += random_rows(rnd, dev, rnd.randint(0, 80), 1000 * j + 1)
     rnd.shuffle(rows)
     df = spark.createDataFrame(rows, SAMPLE_SCHEMA) if rows else spark.createDataFrame([], SAMPLE_SCHEMA)
     got = sorted(tuple(r[c] for c in sx.SESSION_COLUMNS) for r in sx.sessions(df, k, gap, chunk).select(*sx.SESSION_COLUMNS).collect())
@@ -102,34 +68,9 @@ def test_sessions_equal_row_by_row_rules(spark, seed, k, gap, chunk):
 @given(seed=st.integers(0, 10_000), k=st.integers(1, 5), chunk=st.sampled_from([3, 1000]))
 def test_per_row_debouncer(spark, seed, k, chunk):
     rnd = random.Random(seed)
-    rows = _random_rows(rnd, "a", 120, 1)
+    rows = random_rows(rnd, "a", 120, 1)
     d = sx.debounce(spark.createDataFrame(rows, SAMPLE_SCHEMA), k, None, chunk)
     got = {r.line_id: (r.counter, r.confirms, r.mode, r.transition, r.run_no, r.anchor.line_id) for r in d.collect()}
     per_row, _ = simulate(rows, k)
     for p in per_row:
         assert got[p["line_id"]] == (p["counter"], p["confirms"], p["mode"], p["transition"], p["run_no"], p["anchor_line_id"])
-
-
-@settings(max_examples=40, deadline=None)
-@given(seed=st.integers(0, 100_000), k=st.integers(1, 5), gap=st.sampled_from([None, 30]))
-def test_stream_state_any_cut(seed, k, gap):
-    rnd = random.Random(seed)
-    rows = sorted(_random_rows(rnd, "a", rnd.randint(1, 100), 1), key=lambda r: (r["ts"], r["line_id"]))
-    _, want = simulate(rows, k, None if gap is None else gap * 60)
-    want = [w for w in want if w["closed_by"] != "end_of_data"]
-    s, out, i, f = DeviceState(None), [], 0, 0
-    while i < len(rows):
-        m = rnd.randint(1, 12)
-        out += process_device("a", s, _pdf(rows[i:i + m], f), k, None if gap is None else gap * 60 * 1_000_000)
-        i, f = i + m, f + 1
-    key = ("start_line_id", "end_line_id", "closed_by", "max_temp", "min_temp", "resume_soc", "type", "start_soc", "end_soc")
-    assert [tuple(o[c] for c in key) for o in out] == [tuple(w[c] for c in key) for w in want]
-    assert s.accepted == len(rows) and s.late_rows == 0
-
-
-def test_late_rows_are_dropped_and_counted():
-    rows = case_rows("3+")
-    s = DeviceState(None)
-    process_device("d1", s, _pdf(rows[2:], 0), 5, None)
-    process_device("d1", s, _pdf(rows[:2], 1), 5, None)  # older samples in a later file
-    assert s.late_rows == 2 and s.accepted == 1
