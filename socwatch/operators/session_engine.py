@@ -46,7 +46,7 @@ FIRST_US = -(2**63)
 
 
 class Folded(NamedTuple):
-    """Closed sessions, and the state of every device after its last sample (device_id, state)."""
+    """Sessions, and the state of every device after its last sample (device_id, state)."""
 
     sessions: DataFrame
     states: DataFrame
@@ -140,7 +140,7 @@ def _row(device: str, found: fold.Session | fold.State) -> tuple:
 
 
 def _at_end(state: fold.State, keep_states: bool) -> Iterable[fold.Session | fold.State]:
-    return [state] if keep_states else fold.open_session(state)
+    return [*fold.open_session(state), *[state] * keep_states]
 
 
 def fold_series(
@@ -149,9 +149,10 @@ def fold_series(
 ) -> Folded:
     """Sessions of all devices in ``samples``, taken in ``order``.
 
-    A device with a row in ``states`` (device_id, state) goes on from there.  With
-    ``keep_states`` the session that is open at the end is not given out but kept
-    in the device's new state; otherwise it is closed by ``end_of_data``.
+    A session still open at a device's last sample is closed there by
+    ``end_of_data``.  With ``keep_states`` the device's state is given out as well.  A device
+    with a row in ``states`` (device_id, state) goes on from there; its open session
+    is then given out again with a new end.
     """
     spark, gap_us = samples.sparkSession, None if gap_minutes is None else gap_minutes * 60_000_000
     sign = F.when(F.col("current") < 0, -1).otherwise(1)

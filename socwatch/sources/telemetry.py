@@ -8,7 +8,7 @@ shuffle, and the scan reads only the columns a caller keeps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from socwatch.functions import fields as fx
@@ -78,22 +78,38 @@ def split_usable(
     return samples, quarantine
 
 
-def read_raw_lines(spark, path: str) -> DataFrame:
-    """Raw telemetry CSV files under ``path`` as telemetry lines.
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw telemetry CSV files under ``path`` as numbered telemetry lines.
 
-    Columns: line_id, file_path, line_no (null: the text reader does not
-    number lines), received_at (the file's modification time) and line.
-    line_id is a hash of the file path and the line text, so repeated
-    identical lines within one file share it; land uploads as tables of
-    numbered lines where every line needs its own id.
+    Columns: line_id, file_path, line_no (1-based within the file), received_at
+    (the file's modification time) and line.  ``line_id`` numbers the lines of all
+    files in order of (received_at, file_path), so equal lines stay apart.
+
+    Files of any size are read in splits by many tasks.  A first scan counts the
+    lines of every split; a running sum over the splits numbers those of the second.
     """
-    raw = spark.read.option("lineSep", "\n").text(path)
-    fp = F.col("_metadata.file_path")
-    line = F.regexp_replace(F.col("value"), "\r\\z", "")
-    return raw.select(
-        F.xxhash64(fp, line).alias("line_id"),
-        fp.alias("file_path"),
-        F.lit(None).cast("int").alias("line_no"),
+    # Both scans must cut files alike, also if executors come or go in between.
+    least = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(least, None) is None:
+        spark.conf.set(least, str(spark.sparkContext.defaultParallelism))
+    split = ["file_path", "_start"]
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        line.alias("line"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.regexp_replace(F.col("value"), "\r\\z", "").alias("line"),
+    )
+    splits = materialize(raw.groupBy(*split, "received_at").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")))
+    # One row per split, not per line.
+    of_file = Window.partitionBy("file_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    of_all = Window.partitionBy().orderBy("received_at", "file_path", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        *split, "_first", "_n", F.coalesce(F.sum("_n").over(of_file), F.lit(0)).alias("_file"), F.coalesce(F.sum("_n").over(of_all), F.lit(0)).alias("_all")
+    )
+    place = F.col("_row") - F.col("_first") + 1
+    checked = F.when(place.between(1, F.col("_n")), place).otherwise(F.raise_error(F.lit("files changed while they were read")).cast("long"))
+    numbered = raw.join(splits, split, "left").withColumn("_place", checked)
+    return numbered.select(
+        (F.col("_all") + F.col("_place")).alias("line_id"), "file_path", (F.col("_file") + F.col("_place")).alias("line_no"), "received_at", "line"
     )
