@@ -70,6 +70,8 @@ def _shared(a: str, b: str) -> int:
 def render_turns(render: Render, turns: Sequence[Turn]) -> Rendered:
     """Render ``turns`` and locate each turn and its text; offsets count code points.
 
+    Every prefix of the conversation is rendered, so time grows with the square of
+    its length.  A turn that the template leaves out has an empty span at the end.
     ``rewritten_at`` lists the turns whose arrival changed earlier output; if
     there are any, a span covers the turn's text alone.
     """
@@ -81,7 +83,8 @@ def render_turns(render: Render, turns: Sequence[Turn]) -> Rendered:
         ``known`` characters are the same whatever the text is."""
         a, b = (render([*turns[:k], (turns[k][0], probe), *turns[k + 1 : until]]) for probe in "01")
         start = known + _shared(a[known:], b[known:])
-        return start, len(a) - start - 1
+        # A template may leave the turn out; both renders are then equal, and its span is empty.
+        return start, max(0, len(a) - start - 1)
 
     output, spans, rewritten = render([]), [], []
     for k in range(len(turns)):

@@ -28,6 +28,13 @@ def test_rewritten_history_is_found():
     assert out.output[slice(*out.spans[2][1:3])] == "mnopqr"
 
 
+def test_a_turn_that_the_template_leaves_out_has_an_empty_span():
+    out = cf.render_turns(lambda turns: "|".join(text for _, text in turns[-1:]), [("user", "abc"), ("assistant", "defg")])
+    assert out.spans[0] == (4, 4, 4, 4) and out.output[slice(*out.spans[1][1:3])] == "defg"
+    silent = cf.render_turns(lambda turns: "".join(text for role, text in turns if role != "system"), [("system", "x"), ("user", "abc")])
+    assert silent.spans == [(0, 0, 0, 0), (0, 0, 3, 3)]
+
+
 def test_conversations_with_odd_rows(spark):
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", "a"), (1, 1, "assistant", "b"), (2, None, None, None), (None, 0, "assistant", "</s>"), (1, 2, "assistant", "c")]
     out = cf.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
