@@ -11,6 +11,7 @@ nothing new.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from functools import cache
 from typing import NamedTuple
 
@@ -25,8 +26,8 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 #: Sentences of well-known license texts and notices: label, keyword, pattern.
 NOTICES = [
+    ("mit-0", "permission", r"permission is hereby granted free of charge to any person obtaining a copy of this software(?: \S+){1,80} furnished to do so the software is provided"),
     ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mit-0", "permission", r"permission is hereby granted free of charge to any person obtaining a copy of this software(?: \S+){1,80} without restriction"),
     ("isc", "permission", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided"),
     ("0bsd", "permission", r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
@@ -206,6 +207,23 @@ def signature_rules() -> list[Rule]:
     return rules + tags + grants + commons + names + headed + alone
 
 
+class Taken:
+    """Intervals of which none lies in another, so their starts and their ends have one order."""
+
+    def __init__(self) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def add(self, start: int, end: int) -> bool:
+        """Add an interval unless it lies in one that was added before."""
+        at = bisect_right(self.starts, start)
+        if at and self.ends[at - 1] >= end:
+            return False
+        first, last = bisect_left(self.starts, start), bisect_right(self.ends, end)
+        self.starts[first:last], self.ends[first:last] = [start], [end]
+        return True
+
+
 class Scanner:
     """The rules, and the words that call for them."""
 
@@ -222,13 +240,12 @@ class Scanner:
             return len(words), 0, None, None, "", "", 0.0
         joined = " ".join(words)
         found = [(m.start(), label) for keyword, pattern, _, label in self.phrases if keyword in present for m in pattern.finditer(joined)]
-        taken: list[tuple[int, int]] = []
+        taken = Taken()
         labels, doubt = {label for _, label in found}, 0.5 if found else 1.0
         for rule in self.rules:
             if rule.keywords <= present:
                 for m in _compiled(rule.pattern).finditer(joined):
-                    if not any(a <= m.start() and m.end() <= b for a, b in taken):
-                        taken.append(m.span())
+                    if taken.add(*m.span()):
                         labels.add(rule.label)
                         doubt *= 1 - rule.weight
         places = [joined.count(" ", 0, start) for start, _ in (min(found), max(found))] if found else [None, None]
