@@ -34,6 +34,9 @@ GENERATIONS = 12
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Strings that stand for one token of that vocabulary, also inside texts; its file does not list them.
+SPECIAL = {"<|endoftext|>": 50256}
+
 Packing = list[list[int]]
 
 
@@ -41,7 +44,7 @@ Packing = list[list[int]]
 def _encoding(vocabulary: str) -> tiktoken.Encoding:
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(vocabulary), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(vocabulary), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
@@ -56,7 +59,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY
     def cut(texts: list[str]) -> list[list[list[dict]]]:
         encoding, made = _encoding(vocabulary), []
         for text in texts:
-            ids = np.array([*encoding.encode_ordinary(text), END], dtype="<u4")
+            ids = np.array([*encoding.encode(text, allowed_special="all"), END], dtype="<u4")
             bounds = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
             made.append(
                 [{"piece": k, "start": a, "length": b - a, "ids_crc32": zlib.crc32(ids[a:b])} for k, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False))]

@@ -14,7 +14,8 @@ from socwatch.llm.queries import vocabulary_file
 
 def test_pieces_hold_the_ids_of_the_tokenizer(documents):
     plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
+    odd = ["<|endoftext|>", "a<|endoftext|> b <|endoftext", "<|endoftext|><|endoftext|>\n"]
+    documents = documents.select("doc_id", "text").union(documents.sparkSession.createDataFrame([(900 + n, t) for n, t in enumerate(odd)], "doc_id long, text string"))
     want = Counter()
     for row in documents.collect():
         ids = np.array([*plain.encode(row["text"] or "", add_special_tokens=False).ids, 2], dtype="<u4")
