@@ -28,8 +28,8 @@ from socwatch.llm.texts import WORD, bound_batches, filter_rows, map_columns
 
 #: So many of the commonest words describe a language.
 COMMON_WORDS = 20
-#: A language gets references from so many documents on, and so many languages get them, those with most documents first.
-LEAST_DOCUMENTS, MOST_LANGUAGES = 20, 100
+#: A language gets references from so many documents on; fewer do not tell which of its words are common.
+LEAST_DOCUMENTS = 20
 #: Letters, marks and apostrophes: what a common word consists of, unlike a table's bars or numbers.
 _LETTERS = r"^[\p{L}\p{M}'’]+$"
 #: Steps in which the shares of a character class are counted.
@@ -100,7 +100,7 @@ def distances(histograms: np.ndarray, references: np.ndarray) -> np.ndarray:
 def common_words(documents: DataFrame) -> dict[str, list[str]]:
     """The commonest words of each language with enough documents, in lower case."""
     sizes = documents.filter("lang != ''").groupBy("lang").count().filter(F.col("count") >= LEAST_DOCUMENTS)
-    languages = [r["lang"] for r in sizes.orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()]
+    languages = [r["lang"] for r in sizes.select("lang").collect()]
     words = documents.filter(F.col("lang").isin(languages)).select("lang", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
     counted = words.groupBy("lang", "word").count().filter(F.col("word").rlike(_LETTERS))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
