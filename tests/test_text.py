@@ -94,3 +94,14 @@ def test_raw_csv_lines(spark, scratch):
     assert lines.count() == 2
     s = parse_lines(lines).collect()
     assert len(s) == 1 and s[0].soc == 69.0
+
+
+def test_many_inner_spaces_take_linear_time(spark):
+    import time
+
+    from socwatch.operators import text
+
+    lines = spark.createDataFrame([("a" + " " * 100_000 + "b  ",)], "line string")
+    begin = time.monotonic()
+    assert text.tokens(lines).count() == 100_001
+    assert time.monotonic() - begin < 5
