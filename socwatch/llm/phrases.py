@@ -8,7 +8,8 @@
    out frequent, every frequent phrase has been counted.
 3. If some do, they join the proposed ones, and another pass counts the longer
    phrases that this adds.  It ends when nothing frequent is left on the border.
-4. A last pass spells out the frequent phrases and counts them by their text.
+4. The frequent phrases are spelled out: most of them from a sample, so that not
+   every task sends them all, and a last pass looks for the others.
 
 Phrases are counted by 62-bit hashes that include the language, and two bits for
 their length, first within a task, then across tasks.  The proposed set travels as a bitmap of bounded size: a
@@ -18,7 +19,6 @@ false member costs a count, never a result.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -34,8 +34,8 @@ from socwatch.runtime import materialize
 
 LONGEST = 4
 SAMPLE = 0.1
-#: A bitmap has at least PLACES places for each member, but never more than 2 ** MOST_BITS (16 MB).
-PLACES = 16
+#: A bitmap has at least PLACES places for each member, of which it marks two, but never more than 2 ** MOST_BITS (16 MB).
+PLACES = 32
 MOST_BITS = 27
 #: Phrases that a task gathers before it counts and sends them.
 GATHERED = 1 << 22
@@ -92,15 +92,22 @@ def contains(bitmap: np.ndarray | None, codes: np.ndarray) -> np.ndarray:
     """Which codes are in the bitmap (None: all)."""
     if bitmap is None:
         return np.ones(len(codes), dtype=bool)
-    slots = codes >> np.uint64(65 - (8 * len(bitmap)).bit_length())
-    return (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    shift = np.uint64(65 - (8 * len(bitmap)).bit_length())
+
+    def marked(slots: np.ndarray) -> np.ndarray:
+        return (bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+    found = marked(codes >> shift)
+    found[found] = marked((codes[found] << np.uint64(MOST_BITS)) >> shift)
+    return found
 
 
 def _bitmap(codes: DataFrame) -> Broadcast:
-    """All ``code`` as a bitmap; a code's highest bits are its place."""
+    """All ``code`` as a bitmap; a code's highest bits are one place, and the next ones the other."""
     bits = min(MOST_BITS, max(15, (PLACES * codes.count()).bit_length()))
-    slot = F.shiftrightunsigned("code", 64 - bits) + 1
-    parts = codes.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("marks"))
+    slots = F.array(*[F.shiftrightunsigned(c, 64 - bits) + 1 for c in (F.col("code"), F.shiftleft("code", MOST_BITS))])
+    slot = F.col("slot")
+    parts = codes.select(F.explode(slots).alias("slot")).groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("marks"))
     bitmap = np.zeros(1 << (bits - 3), dtype=np.uint8)
     for part, marks in parts.collect():
         bitmap[(part - 1) * len(marks) : part * len(marks)] = np.frombuffer(marks, dtype=np.uint8)
@@ -139,36 +146,44 @@ def _count(texts: DataFrame, known: Broadcast | None, before: Broadcast | None)
     return texts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
-def _spell(texts: DataFrame, frequent: Broadcast) -> DataFrame:
-    """lang, size, phrase and count of all phrases in ``frequent``; size 0 stands for all words of the language."""
-
-    def sent(spelled: dict[int, tuple[str, int, str]], counts: Counter) -> pa.RecordBatch:
-        columns = [*zip(*map(spelled.__getitem__, counts), strict=True), counts.values()]
-        types = pa.string(), pa.int32(), pa.string(), pa.int64()
-        return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], ["lang", "size", "phrase", "n"])
+def _spell(texts: DataFrame, frequent: Broadcast, wanted: Broadcast) -> DataFrame:
+    """code, lang, size and phrase of all frequent phrases that are ``wanted``, once for many texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A phrase is spelled once for many batches.
-        spelled, counts = {}, Counter()
+        spelled: dict[int, tuple[str, int, str]] = {}
+
+        def sent() -> pa.RecordBatch:
+            columns = zip(*((code - (code >> 63 << 64), *phrase) for code, phrase in spelled.items()), strict=True)
+            types = pa.int64(), pa.string(), pa.int32(), pa.string()
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["code", "lang", "size", "phrase"])
+
         for words, languages in _batches(batches):
-            for lang, n in zip(languages, np.bincount(words.text, minlength=len(languages)).tolist(), strict=True):
-                spelled[lang] = lang, 0, ""
-                counts[lang] += n
             for size, at, codes in words.phrases(frequent.value, None):
-                own = contains(frequent.value, codes)
-                found, first, times = np.unique(codes[own], return_index=True, return_counts=True)
-                for code, k, n in zip(found.tolist(), at[own][first].tolist(), times.tolist(), strict=True):
+                own = contains(wanted.value, codes)
+                found, first = np.unique(codes[own], return_index=True)
+                for code, k in zip(found.tolist(), at[own][first].tolist(), strict=True):
                     if code not in spelled:
                         text = b" ".join(words.data[a:b] for a, b in zip(words.starts[k : k + size].tolist(), words.ends[k : k + size].tolist(), strict=True))
                         spelled[code] = languages[words.text[k]], size, text.decode()
-                    counts[code] += n
             if len(spelled) > SPELLED:
-                yield sent(spelled, counts)
-                spelled, counts = {}, Counter()
+                yield sent()
+                spelled.clear()
         if spelled:
-            yield sent(spelled, counts)
+            yield sent()
+
+    return texts.mapInArrow(run, "code long, lang string, size int, phrase string").dropDuplicates(["code"])
+
+
+def _word_totals(texts: DataFrame) -> DataFrame:
+    """Number of all words of each language, as rows of size 0."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = [np.frombuffer(t.encode(), dtype=np.uint8) for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["lang"], pa.array([len(word_bounds(d, BETWEEN)[0]) for d in data], pa.int64())], ["lang", "n"])
 
-    return texts.mapInArrow(run, "lang string, size int, phrase string, n long").groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    totals = texts.mapInArrow(run, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
+    return totals.select("lang", F.lit(0).alias("size"), F.lit("").alias("phrase"), "n")
 
 
 def frequent_phrases(documents: DataFrame, least: int, sample: float = SAMPLE, seed: int = 1) -> DataFrame:
@@ -182,10 +197,10 @@ def frequent_phrases(documents: DataFrame, least: int, sample: float = SAMPLE, s
     # Half of the expected count is the margin for phrases that the sample holds by chance less often.
     sampled = _count(texts.sample(sample, seed), None, None).filter(F.col("n") >= max(2, int(least * sample / 2)))
     proposed = materialize(sampled.select("code"))
-    frequent, known, before = proposed.limit(0), _bitmap(proposed), None
+    frequent, known, before = None, _bitmap(proposed), None
     while True:
-        found = materialize(_count(texts, known, before).filter(F.col("n") >= least).select("code"))
-        frequent = frequent.union(found)
+        found = materialize(_count(texts, known, before).filter(F.col("n") >= least))
+        frequent = found if frequent is None else frequent.union(found)
 
         def missed(batches: Iterator[pa.RecordBatch], known: Broadcast = known) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -195,8 +210,13 @@ def frequent_phrases(documents: DataFrame, least: int, sample: float = SAMPLE, s
 
         if found.mapInArrow(missed, found.schema).isEmpty():
             break
-        before, known = known, _bitmap(proposed.union(frequent))
-    return materialize(_spell(texts, _bitmap(frequent)).filter((F.col("n") >= least) | (F.col("size") == 0)))
+        before, known = known, _bitmap(proposed.union(frequent.select("code")))
+    frequent = materialize(frequent.dropDuplicates(["code"]))
+    members = _bitmap(frequent)
+    common = materialize(_spell(texts.sample(sample, seed), members, members).join(frequent, "code"))
+    rare = frequent.join(common, "code", "left_anti")
+    others = _spell(texts, members, _bitmap(rare)).join(rare, "code")
+    return materialize(common.union(others).select("lang", "size", "phrase", "n").union(_word_totals(texts)))
 
 
 def _exact(x: Column | str | int) -> Column:
