@@ -3,9 +3,9 @@
 Candidates come from MinHash signatures in bands of fixed length: one path per
 tree, of which only the beginning counts, and texts that share it in some tree
 are candidates.  The beginning is the longest with which a pair at the threshold
-is found with the wanted chance, whatever the data.  Candidates are
-gathered to clusters, and within a cluster every pair of texts is compared
-exactly, in blocks of bounded size.  Equal texts are compared once.
+is found with the wanted chance, whatever the data.  Only texts that share the
+beginning of a path are compared, exactly, in blocks of bounded size; a pair that
+shares several counts in the first of its trees.  Equal texts are compared once.
 """
 
 from __future__ import annotations
@@ -90,11 +90,15 @@ def tree_keys(found: np.ndarray, forest: Forest) -> list[int]:
     return keys.view(np.int64).tolist()
 
 
-def compare_blocks(sets: list[np.ndarray], copies: list[int], blocks: list[int], pair: tuple[int, int], similarity: float) -> tuple[np.ndarray, np.ndarray]:
+def compare_blocks(
+    sets: list[np.ndarray], copies: list[int], earlier: np.ndarray, blocks: list[int], pair: tuple[int, int], similarity: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Compare the texts of block ``pair[0]`` with those of ``pair[1]``, which may be the same.
 
-    Returns, per text, how many documents it is linked to (copies of a partner
-    all count) and the first text of its linked group.
+    ``earlier`` holds each text's keys in the trees before this one; two texts that
+    share one of them are linked there and not here.  Returns, per text, how many
+    documents it is linked to (copies of a partner all count) and the first text of
+    its linked group.
     """
     sizes, block = np.array([len(s) for s in sets]), np.array(blocks)
     rows, columns = (np.flatnonzero(block == b) for b in pair)
@@ -114,6 +118,8 @@ def compare_blocks(sets: list[np.ndarray], copies: list[int], blocks: list[int],
         common += holds[rows] @ holds[columns].T
     linked = common >= similarity * (sizes[rows][:, None] + sizes[columns][None, :] - common) - 1e-6
     linked &= rows[:, None] != columns[None, :]
+    for keys in earlier.T:
+        linked &= keys[rows][:, None] != keys[columns][None, :]
     amount = np.array(copies)
     links = np.zeros(len(sets), dtype=np.int64)
     links[rows] = linked @ amount[columns]
@@ -158,36 +164,44 @@ def _content(words: list[str]) -> bytes:
     return xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """content and cluster of every text that shares the beginning of a path with another."""
+def _meetings(texts: DataFrame, forest: Forest) -> DataFrame:
+    """content, tree, key and blocks for every path whose beginning several texts share.
+
+    Where all texts of a path also share one in an earlier tree, each of their pairs
+    counts there, and the path is left out.
+    """
     paths = texts.select("content", F.posexplode("keys").alias("tree", "key"))
-    leaders = paths.groupBy("tree", "key").agg(F.min("content").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    clusters = connected_components(paths.join(leaders, ["tree", "key"]).select(F.col("content").alias("a"), F.col("leader").alias("b")))
-    return clusters.select(F.col("node").alias("content"), F.col("root").alias("cluster"))
+    shared = paths.groupBy("tree", "key").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    members = materialize(paths.join(shared, ["tree", "key"]).join(texts.select("content", "size", "keys"), "content"))
+    together = F.array(*(F.min(F.col("keys")[tree]) == F.max(F.col("keys")[tree]) for tree in range(forest.trees)))
+    weight = F.sum(F.greatest("size", F.lit(LEAST_WEIGHT)))
+    found = members.groupBy("tree", "key").agg(F.ceil(weight / BLOCK_SHINGLES).alias("blocks"), together.alias("together"))
+    first = found.filter(F.array_position("together", F.lit(True)) == F.col("tree") + 1).drop("together")
+    return members.select("content", "tree", "key").join(first, ["tree", "key"])
 
 
 def _links(documents: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """content, links and first (a text of the same class) from exact comparisons within clusters."""
-    members = texts.drop("keys").join(_candidates(texts), "content")
-    weight = F.greatest("size", F.lit(LEAST_WEIGHT))
-    blocks = members.groupBy("cluster").agg(F.ceil(F.sum(weight) / BLOCK_SHINGLES).alias("blocks"))
-    members = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("content"), "blocks"))
-    chosen = _keyed(documents.select("doc_id", "text")).join(members, "_row")
+    """content, links and first (a text of the same class) from exact comparisons of texts that share a path."""
+    places = _meetings(texts, forest).groupBy("content").agg(F.collect_list(F.struct("tree", "key", "blocks")).alias("places"))
+    chosen = _keyed(documents.select("doc_id", "text")).join(texts.drop("size").join(places, "content"), "_row")
 
     def sets(found: list[str]) -> list[list[bytes]]:
         return [[shingles(WORD.findall(text), forest.words).tobytes() for text in found]]
 
-    runs = map_columns(chosen, ["text"], "runs binary", sets, keep=["cluster", "blocks", "block", "content", "copies"])
+    runs = map_columns(chosen, ["text"], "runs binary", sets, keep=["content", "copies", "keys", "places"])
+    runs = runs.select("content", "copies", "keys", "runs", F.inline("places")).withColumn("block", F.pmod(F.xxhash64("content"), "blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     dealt = runs.withColumn("other", other).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    gathered = dealt.groupBy("cluster", "low", "high").agg(F.collect_list(F.struct("content", "copies", "block", "runs")).alias("texts"))
+    earlier = F.slice("keys", F.lit(1), F.col("tree")).alias("earlier")
+    gathered = dealt.groupBy("tree", "key", "low", "high").agg(F.collect_list(F.struct("content", "copies", "block", earlier, "runs")).alias("texts"))
 
     def compare(groups: list[list[dict]], low: list[int], high: list[int]) -> list[list[list[dict]]]:
         made = []
         for group, *pair in zip(groups, low, high, strict=True):
             group = list({t["content"]: t for t in group}.values())  # a repeated row comes more than once
             found = [np.frombuffer(t["runs"], dtype=np.uint64) for t in group]
-            links, firsts = compare_blocks(found, [t["copies"] for t in group], [t["block"] for t in group], tuple(pair), forest.similarity)
+            before = np.array([t["earlier"] for t in group], dtype=np.int64).reshape(len(group), -1)
+            links, firsts = compare_blocks(found, [t["copies"] for t in group], before, [t["block"] for t in group], tuple(pair), forest.similarity)
             made.append([{"content": t["content"], "links": n, "first": group[k]["content"]} for t, n, k in zip(group, links, firsts, strict=True) if n])
         return [made]
 

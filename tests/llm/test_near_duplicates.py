@@ -36,6 +36,18 @@ def test_classes_of_stored_documents(spark, data_dir):
     assert Counter(map(tuple, nd.similar_documents(documents).collect())) == plain_classes(documents.collect())
 
 
+def test_texts_with_a_common_template_are_not_all_compared(spark):
+    chance = np.random.default_rng(4)
+    template = " ".join(f"t{k}" for k in range(60))
+    rows = [(k, template + " " + " ".join(f"w{w}" for w in chance.integers(0, 10**6, 40))) for k in range(400)]
+    rows += [(400 + k, rows[k][1] + " end") for k in range(0, 400, 50)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert Counter(map(tuple, nd.similar_documents(documents).collect())) == plain_classes(documents.collect())
+    texts = nd._contents(documents, nd.Forest())
+    met = [r["count"] for r in nd._meetings(texts, nd.Forest()).groupBy("tree", "key").count().collect()]
+    assert sum(n * (n - 1) for n in met) < 0.3 * len(rows) ** 2
+
+
 def test_one_document_of_each_class_stays(documents, no_documents):
     kept = nd.drop_near_duplicates(documents)
     assert kept.columns == documents.columns
