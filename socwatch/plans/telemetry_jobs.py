@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from socwatch.operators import reports
+from socwatch.operators import forecast, reports
 from socwatch.plans.common import lines, output_dir, rows_per_chunk, samples
 from socwatch.sources.telemetry import SAMPLE_COLUMNS, event_times, split_usable, validate_lines
 
+#: Samples before this time teach the forecast; those from it on get one.
+FORECAST_FROM = dt.datetime(2015, 5, 7)
+
 
 def telemetry_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw line with the first reason it cannot be used (null if usable)."""
@@ -126,3 +130,8 @@ def device_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_sample_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hourly_counts(samples(spark, tables_dir))
+
+
+def soc_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's state of charge half an hour ahead, to warn before a battery runs low on the road."""
+    return forecast.soc_forecast(samples(spark, tables_dir), FORECAST_FROM)
