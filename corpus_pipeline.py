@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame.  ``run``
 writes every stage's result and hands it to the next, so a lost executor costs
 one stage at most.
+
+Rows with a null or empty text have no words, so the quality rules drop them.  Of
+repeated rows and near copies one stays.  An empty table gives an empty result.
+Columns beyond those of ``documents`` pass through all stages but packing.
 """
 
 from __future__ import annotations

@@ -82,3 +82,27 @@ def test_scores_of_odd_rows(spark, documents, no_documents):
     assert trees.score_quality(documents, learned).filter("score between 0 and 1").count() == documents.count()
     none = trees.learn_quality(no_documents, labels)
     assert {r["score"] for r in trees.score_quality(documents, none).collect()} == {0.5}
+
+
+def test_first_split_is_the_best_of_all_and_trees_are_walked_alike():
+    chance = np.random.default_rng(6)
+    rows = chance.normal(size=(300, len(trees.STATISTICS)))
+    labels = (rows[:, 4] + 0.5 * rows[:, 9] > 0.3).astype(float)
+    how = trees.Boosting(trees=5, depth=3, bins=8)
+    grown = trees.grow(rows, labels, how)
+    share = (labels.sum() + 0.5) / (len(labels) + 1)
+
+    def worth(some):
+        return (labels[some] - share).sum() ** 2 / (some.sum() * share * (1 - share) + how.smoothing)
+
+    cuts = [(worth(rows[:, c] > x) + worth(rows[:, c] <= x), c, x) for c in range(rows.shape[1]) for x in np.quantile(rows[:, c], np.arange(1, 8) / 8)]
+    assert (grown.split[0, 0], grown.above[0, 0]) == max(cuts)[1:]
+
+    def walk(tree, row, node=0):
+        inner = grown.split.shape[1]
+        if node >= inner:
+            return grown.value[tree, node - inner]
+        return walk(tree, row, 2 * node + 1 + int(row[grown.split[tree, node]] > grown.above[tree, node]))
+
+    plain = [1 / (1 + np.exp(-grown.base - sum(walk(t, row) for t in range(how.trees)))) for row in rows]
+    assert np.allclose(grown.score(rows), plain)
