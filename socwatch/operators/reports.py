@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socwatch.functions.formats import percent_label
-from socwatch.operators.ordered_scan import DEFAULT_ROWS_PER_CHUNK, assign_chunks, epoch_seconds, last_value, ordered_scan
+from socwatch.operators.ordered_scan import CHUNK, DEFAULT_ROWS_PER_CHUNK, assign_chunks, epoch_seconds, last_value, ordered_scan
 from socwatch.operators.sessions import sign_of
 from socwatch.runtime import materialize
 from socwatch.sources.telemetry import keep_where
@@ -223,3 +223,18 @@ def reject_summary(validated: DataFrame) -> DataFrame:
         F.count_distinct("file_path").alias("files"),
         F.count_distinct(F.when(dev != "", dev)).alias("devices"),
     )
+
+
+def device_history_parts(samples: DataFrame, rows_per_part: int = 100_000) -> DataFrame:
+    """Every device's samples in numbered parts: device_id, part, n and samples.
+
+    Parts count from 1 in order of time and hold about ``rows_per_part`` samples at most, so a
+    device of any size can be read part by part.  Joined in order they are its whole history.
+    """
+    fields = ["ts", "line_id", "current", "soc", "max_temp", "min_temp"]
+    s = assign_chunks(samples.select("device_id", *fields), ["device_id"], ["ts", "line_id"], rows_per_part)
+    found = s.groupBy("device_id", CHUNK).agg(F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list(F.struct(*fields))).alias("samples"))
+    found = materialize(found)
+    place = F.row_number().over(Window.partitionBy("device_id").orderBy(CHUNK)).cast("long")
+    numbers = found.select("device_id", CHUNK).withColumn("part", place)  # without the samples, as a device's parts meet here
+    return found.join(numbers, ["device_id", CHUNK]).select("device_id", "part", "n", "samples")

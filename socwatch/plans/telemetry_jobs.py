@@ -112,6 +112,11 @@ def device_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.device_history(samples(spark, tables_dir))
 
 
+def device_history_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every device's history in numbered parts of bounded size, to export devices with any number of samples."""
+    return reports.device_history_parts(samples(spark, tables_dir))
+
+
 def current_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.current_polarity(samples(spark, tables_dir))
 
