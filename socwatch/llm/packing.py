@@ -5,7 +5,11 @@ is packed by several islands that work apart.  An island breeds packings:
 crossover puts whole well-filled sequences of one parent into the other, drops
 the sequences that now hold a piece twice, and places the displaced pieces by
 best fit.  Then each island gets the best packing of its neighbour and goes
-on.  The best packing of each group is the result.
+on, and the best packing of each group counts.
+
+Every group ends with a sequence or two that its own pieces cannot fill.  So the
+emptiest sequences of POOLED groups are put together and bred once more, which
+never leaves more sequences than before.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ import os
 import random
 import zlib
 from functools import cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 import tiktoken
@@ -31,6 +36,8 @@ GROUP_PIECES = 2048
 ISLANDS = 2
 POPULATION = 4
 GENERATIONS = 12
+#: So many groups pool their emptiest sequences, each one in POOLED of its own, which makes a group of about the same size.
+POOLED = 16
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -112,10 +119,10 @@ def _cost(packing: Packing, lengths: list[int]) -> tuple[int, int]:
 
 
 def evolve(lengths: list[int], seed: int, migrants: tuple[Packing, ...] = (), capacity: int = CAPACITY) -> Packing:
-    """Breed packings of pieces of the given lengths; stop when no packing can have fewer sequences."""
+    """Breed packings of pieces of the given lengths, from ``migrants`` and best fit; stop when none can have fewer sequences."""
     chance = random.Random(seed)
     least = max(math.ceil(sum(lengths) / capacity), sum(2 * length > capacity for length in lengths))
-    people = [list(m) for m in migrants] or [best_fit([], list(range(len(lengths))), lengths, capacity)]
+    people = [best_fit([], list(range(len(lengths))), lengths, capacity), *map(list, migrants)]
     if min(map(len, people)) > least:
         while len(people) < POPULATION:
             some = chance.sample(range(len(lengths)), len(lengths) // 2)
@@ -131,20 +138,13 @@ def evolve(lengths: list[int], seed: int, migrants: tuple[Packing, ...] = (), ca
     return min(people, key=lambda p: _cost(p, lengths))
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add sequence_id and offset to ``pieces``, which have a length from 1 to ``capacity``.
+def _bred(groups: DataFrame, capacity: int) -> DataFrame:
+    """The best packing of each group: _group, _sequence (from 0, emptiest first), _sequences (their number) and _own (pieces).
 
-    Columns of those names are replaced.  Full pieces fill a sequence each.
-    Repeated rows are pieces of their own.
+    ``groups`` has a _group and its pieces as they are packed so far: _given, an array of pieces for each sequence.
     """
-    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    numbered = materialize(pieces.select(*columns)).withColumn("_number", F.monotonically_increasing_id())
-    short = numbered.filter(F.col("length") < capacity)
-    groups = max(1, math.ceil(short.count() / GROUP_PIECES))
-    dealt = short.groupBy(F.pmod(F.xxhash64("_number"), F.lit(groups)).alias("_group")).agg(
-        F.array_sort(F.collect_list(F.struct("_number", *columns))).alias("_pieces")
-    )
-    islands = dealt.withColumn("_lengths", F.col("_pieces.length")).withColumn("_island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))))
+    listed = groups.select("_group", F.flatten("_given").alias("_pieces"), F.transform("_given", F.size).alias("_sizes"))
+    islands = listed.withColumn("_lengths", F.col("_pieces.length")).withColumn("_island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))))
 
     def epoch(lengths: list, group: list, island: list, *migrants: list) -> tuple[list, list, list]:
         best = [
@@ -152,20 +152,41 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             for own, g, i, *guests in zip(lengths, group, island, *migrants, strict=True)
         ]
         costs = [_cost(packing, own) for packing, own in zip(best, lengths, strict=True)]
-        return best, [n for n, _ in costs], [rank for _, rank in costs]
+        ordered = [sorted(packing, key=lambda s, own=own: sum(own[p] for p in s)) for packing, own in zip(best, lengths, strict=True)]
+        return ordered, [n for n, _ in costs], [rank for _, rank in costs]
+
+    def begin(lengths: list, group: list, island: list, sizes: list) -> tuple[list, list, list]:
+        bounds = [[0, *accumulate(own)] for own in sizes]
+        return epoch(lengths, group, island, [[list(range(a, b)) for a, b in pairwise(own)] for own in bounds])
 
     kept, made = ["_group", "_island", "_pieces", "_lengths"], "_packing array<array<int>>, _sequences int, _rank long"
-    first = map_columns(islands, ["_lengths", "_group", "_island"], made, epoch, keep=kept)
+    first = map_columns(islands, ["_lengths", "_group", "_island", "_sizes"], made, begin, keep=kept)
     ring = Window.partitionBy("_group").orderBy("_island")
     guest = F.coalesce(F.lead("_packing").over(ring), F.first("_packing").over(ring))
     second = map_columns(first.withColumn("_guest", guest), ["_lengths", "_group", "_island", "_packing", "_guest"], made, epoch, keep=kept)
     best = second.withColumn("_place", F.row_number().over(Window.partitionBy("_group").orderBy("_sequences", "_rank", "_island"))).filter("_place = 1")
-    sequences = best.select("_group", "_pieces", F.posexplode("_packing").alias("_sequence", "_own"))
-    places = sequences.select(
-        (F.shiftleft(F.col("_group").cast("long"), 32) + F.col("_sequence")).alias("sequence_id"),
-        F.transform("_own", lambda at: F.element_at("_pieces", at + 1)).alias("_own"),
-    ).select("sequence_id", "_own", F.posexplode("_own").alias("_place", "_piece"))
+    own = F.transform("_places", lambda at: F.element_at("_pieces", at + 1)).alias("_own")
+    return best.select("_group", "_sequences", "_pieces", F.posexplode("_packing").alias("_sequence", "_places")).select("_group", "_sequence", "_sequences", own)
+
+
+def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """Add sequence_id and offset to ``pieces``, which have a length from 1 to ``capacity``.
+
+    Columns of those names are replaced.  Full pieces fill a sequence each.
+    Repeated rows are pieces of their own.
+    """
+    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    numbered = materialize(pieces.select(*columns)).withColumn("_number", F.monotonically_increasing_id())
+    short = numbered.filter(F.col("length") < capacity)
+    groups = max(1, math.ceil(short.count() / GROUP_PIECES))
+    alone = F.array_sort(F.collect_list(F.array(F.struct("_number", *columns)))).alias("_given")
+    packed = materialize(_bred(short.groupBy(F.pmod(F.xxhash64("_number"), F.lit(groups)).alias("_group")).agg(alone), capacity))
+    loose = F.col("_sequence") * POOLED < F.col("_sequences")
+    pool = (F.lit(groups) + F.floor(F.col("_group") / POOLED)).alias("_group")
+    repacked = _bred(packed.filter(loose).groupBy(pool).agg(F.array_sort(F.collect_list("_own")).alias("_given")), capacity)
+    sequences = packed.filter(~loose).unionByName(repacked).withColumn("sequence_id", F.shiftleft("_group", 32) + F.col("_sequence"))
+    places = sequences.select("sequence_id", "_own", F.posexplode("_own").alias("_place", "_piece"))
     before = F.aggregate(F.slice("_own", F.lit(1), F.col("_place")), F.lit(0).cast("long"), lambda total, piece: total + piece["length"])
-    packed = places.select(*(F.col("_piece")[c].alias(c) for c in columns), "sequence_id", before.alias("offset"))
+    placed = places.select(*(F.col("_piece")[c].alias(c) for c in columns), "sequence_id", before.alias("offset"))
     full = numbered.filter(F.col("length") >= capacity)
-    return packed.unionByName(full.select(*columns, (-F.col("_number") - 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset")))
+    return placed.unionByName(full.select(*columns, (-F.col("_number") - 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset")))

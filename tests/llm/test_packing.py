@@ -1,5 +1,6 @@
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -36,8 +37,6 @@ def test_packings_are_whole_and_no_worse_than_best_fit(lengths, seed):
 
 
 def test_crossover_keeps_every_piece_once():
-    import random
-
     lengths = [60, 50, 50, 40, 30, 30, 20, 20]
     one, other = [[0, 3], [1, 4, 6], [2, 5, 7]], [[1, 2], [0, 4], [3, 5, 6], [7]]
     for seed in range(20):
@@ -46,6 +45,19 @@ def test_crossover_keeps_every_piece_once():
         assert any(own in child for own in other)
 
 
+def test_groups_share_what_they_cannot_fill(spark, monkeypatch):
+    """Many small groups leave fewer sequences together than best fit leaves in each."""
+    monkeypatch.setattr(packing, "GROUP_PIECES", 40)
+    chance = random.Random(3)
+    rows = [(n, chance.randint(1, 60)) for n in range(1200)]
+    packed = packing.pack(spark.createDataFrame(rows, "doc_id long, length long"), capacity=100).toPandas()
+    assert sorted(zip(packed.doc_id, packed.length, strict=True)) == rows
+    assert packed.groupby("sequence_id").length.sum().max() <= 100
+    alone = sum(len(packing.best_fit([], list(range(40)), [n for _, n in rows[at : at + 40]], 100)) for at in range(0, len(rows), 40))
+    least = sum(length for _, length in rows) / 100
+    assert packed.sequence_id.nunique() - least < (alone - least) / 2
+
+
 def test_sequences_are_gapless_and_few(documents, no_documents):
     packed = packing.pack(packing.token_pieces(documents, vocabulary_file())).toPandas().sort_values(["sequence_id", "offset"])
     ends = packed.groupby("sequence_id").length.cumsum()
