@@ -3,8 +3,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from socwatch.llm import components
 from socwatch.llm import near_duplicates as nd
-from socwatch.llm.components import connected_components
 
 
 def plain_classes(rows):
@@ -64,13 +64,16 @@ def test_prefixes_are_cut_until_recall_is_met():
     assert (1 - 0.8**depth) ** 20 <= 0.001 < (1 - 0.8 ** (depth + 1)) ** 20
 
 
-def test_components(spark):
+@pytest.mark.parametrize("busy", [0, 20, 1000])
+def test_components(spark, monkeypatch, busy):
+    monkeypatch.setattr(components, "BUSY", busy)
     chance = np.random.default_rng(2)
     links = [(int(a), int(b)) for a, b in chance.integers(0, 150, (90, 2))] + [(k, k + 1) for k in range(200, 260)]
+    links += [(300, k) for k in range(301, 350)] + [(k, 450) for k in range(400, 450)]
     root = {n: n for link in links for n in link}
     for _ in root:
         for a, b in links:
             root[a] = root[b] = min(root[a], root[b])
-    got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    got = {r["node"]: r["root"] for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     alone = {a for a, b in links if a == b} - {n for a, b in links if a != b for n in (a, b)}
     assert got == {n: r for n, r in root.items() if n not in alone}
