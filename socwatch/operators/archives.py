@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from socwatch.functions.fields import typed_fields
 from socwatch.operators.ordered_scan import DEFAULT_ROWS_PER_CHUNK, assign_chunks, last_value, ordered_scan, running_sum
+from socwatch.sources.telemetry import keep_where
 
 
 def damaged_stretches(lines: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
@@ -20,8 +21,8 @@ def damaged_stretches(lines: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_C
     Only unusable lines are put in order.  The neighbours of a longest stretch are
     usable by definition, so their line numbers are known and are looked up.
     """
-    parsed = typed_fields(lines).select("file_path", F.col("line_no").cast("long").alias("line_no"), "device_id", "ts", "reject_reason")
-    bad = parsed.filter("reject_reason is not null").select("file_path", "line_no", "reject_reason")
+    parsed = typed_fields(lines.withColumn("line_no", F.col("line_no").cast("long")))
+    bad = keep_where(parsed, F.col("reject_reason").isNotNull(), ["file_path", "line_no", "reject_reason"])
     key, order = ["file_path"], ["line_no"]
     s = ordered_scan(assign_chunks(bad, key, order, rows_per_chunk), key, order, [last_value("previous", F.col("line_no"), include_current=False)])
     new = F.coalesce(F.col("line_no") > F.col("previous") + 1, F.lit(True)).cast("long")
