@@ -41,3 +41,17 @@ def test_table_and_log_follow_every_day(spark, scratch):
         log = spark.read.parquet(f"{scratch}/log/{day}").collect()
         assert {(r.device_id, c): r[c] for r in log for c in ("added", "removed", "changed") if r[c]} == want
         before = now
+
+
+def test_late_samples_need_only_what_follows_the_midnight_before(spark, scratch):
+    """Made-up uploads, some a day late; what is older than the last stored midnight before them is gone."""
+    rows = [dict(r, received_on=r["ts"].date()) for r in random_rows(random.Random(5), "a", 400, 1)]
+    *_, day, last = sorted({r["received_on"] for r in rows})
+    for r in rows[::7]:
+        if r["received_on"] == day:
+            r["received_on"] = last
+    received = spark.createDataFrame(rows, SAMPLE_SCHEMA + ", received_on date")
+    daily_refresh.refresh_all(received.filter(received.received_on < last), scratch, 25)
+    daily_refresh.refresh_day(received.filter(received.ts >= dt.datetime.combine(day, dt.time())), last, day, scratch, 25)
+    table = spark.read.parquet(f"{scratch}/sessions/{last}").collect()
+    assert sorted(tuple(r[c] for c in sx.SESSION_COLUMNS) for r in table) == sorted(sessions_of(rows).values())
